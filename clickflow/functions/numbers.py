@@ -18,7 +18,7 @@ def parse_int64(text, sign: str = "-") -> Column:
     non-ASCII digits are rejected, and values beyond 64 bits give NULL.
     """
     text = _col(text)
-    pattern = f"^[{sign}]?[0-9]+$" if sign else "^[0-9]+$"
+    pattern = f"^[{sign}]?[0-9]+\\z" if sign else "^[0-9]+\\z"
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 

@@ -3,7 +3,9 @@
 Lines are cut at every occurrence of a one-character separator and *trailing* empty pieces
 are dropped, while leading and inner empty pieces stay.  An empty line gives one empty
 piece, and a line made only of separators gives none.  Spark's ``split`` keeps trailing
-empty pieces, so the rule strips the trailing separators before splitting.
+empty pieces, so the rule strips the trailing separators before splitting.  Patterns anchor
+with ``\\z`` (the very end of the text): Java's ``$`` would also match before a final line
+terminator such as a trailing carriage return.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def split_dropping_trailing(text, sep: str) -> Column:
     """Pieces of ``text`` cut at ``sep``, trailing empty pieces dropped ('' gives [''])."""
     text = _col(text)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, f"{quoted}+$", "")
+    stripped = F.regexp_replace(text, quoted + "+\\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -42,4 +44,4 @@ def split_list(text) -> Column:
 
 def strip_trailing(text, sep: str = " ") -> Column:
     """``text`` without trailing occurrences of ``sep``."""
-    return F.regexp_replace(_col(text), f"{re.escape(sep)}+$", "")
+    return F.regexp_replace(_col(text), re.escape(sep) + "+\\z", "")
