@@ -50,18 +50,6 @@ def user_ad_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ads.user_ad_daily_counts(_clicks(spark, folder))
 
 
-def stream_area_city_ad_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-batch click increments, written to an increment table keyed by batch id.
-
-    Each batch's increments replace whatever that batch wrote before, so rewriting a
-    batch never double counts.  Returns the stored increments.
-    """
-    table = IncrementTable(new_work_folder(spark, "area-city-ad-deltas"),
-                           keys=["dt", "area", "city", "adid"], batch_col="batch_id")
-    table.write_batches(ads.area_city_ad_deltas(_clicks(spark, folder)))
-    return table.read_increments().select("batch_id", "dt", "area", "city", "adid", "count")
-
-
 def upsert_add_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every batch's increments twice (as after a retry) to an additive state table.
 
@@ -69,11 +57,11 @@ def upsert_add_counts(spark: SparkSession, folder: str) -> DataFrame:
     Returns the final state: one row per key with the summed count.
     """
     table = IncrementTable(new_work_folder(spark, "area-city-ad-counts"),
-                           keys=["dt", "area", "city", "adid"], batch_col="batch_id")
+                           keys=["dt", "area", "city", "adid"], batch_col="load")
     deltas = ads.area_city_ad_deltas(_clicks(spark, folder))
-    table.apply(deltas)
-    table.apply(deltas)
-    return table.read_totals()
+    table.apply(deltas, "batch_id")
+    table.apply(deltas, "batch_id")
+    return table.read_totals(spark)
 
 
 def blacklist_bans(spark: SparkSession, folder: str) -> DataFrame:

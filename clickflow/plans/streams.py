@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.time import interval_index
 from clickflow.operators import words
+from clickflow.operators import ads as ad_ops
 from clickflow.operators.ads import BATCH_SECONDS
+from clickflow.sources.ad_clicks import parse_ad_clicks
 from clickflow.session import new_work_folder
 from clickflow.sources.tables import read_table
 from clickflow.streaming import ads as ad_streams
@@ -101,6 +103,22 @@ def stream_area_city_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_latest(spark).select("dt", "area", "city", "adid", "count")
 
 
+def stream_area_city_ad_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch click increments per day, area, city and ad, written by a stream.
+
+    Each micro-batch writes its increments, tagged with the 10-minute batch id, into its own
+    partition of an increment table; a replayed micro-batch replaces what it wrote.
+    """
+    work = new_work_folder(spark, "area-city-ad-deltas")
+    replay = _replay(spark, folder, "ad_click_records", work)
+    table = IncrementTable(f"{work}/state", ["batch_id", "dt", "area", "city", "adid"],
+                           "stream_batch")
+    jobs.add_increments(replay.stream(spark), table,
+                        lambda batch: ad_ops.area_city_ad_deltas(parse_ad_clicks(batch)),
+                        f"{work}/checkpoint")
+    return table.read_totals(spark).select("batch_id", "dt", "area", "city", "adid", "count")
+
+
 def _blacklist(spark: SparkSession, folder: str) -> ad_streams.BlacklistJob:
     work = new_work_folder(spark, "ad-blacklist")
     replay = _replay(spark, folder, "ad_click_records", work)
@@ -165,3 +183,20 @@ SELECT make_timestamp(e - 9000000) AS window_start, make_timestamp(e) AS window_
        sum(n)::BIGINT AS total, count(*) AS n_values
 FROM (SELECT n, {_windows('epoch_us(arrival_time)', 9, 3)} AS e FROM nums)
 GROUP BY ALL"""
+
+_CLICKS = """
+WITH p AS (
+  SELECT CASE WHEN value = '' THEN ['']
+              WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS parts
+  FROM ad_click_records)
+SELECT CAST(parts[1] AS BIGINT) * 1000 AS us, parts[5] AS adid FROM p
+WHERE coalesce(len(parts) = 5 AND NOT list_contains(parts, '')
+               AND regexp_full_match(parts[1], '[0-9]+')
+               AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL, false)"""
+
+STREAM_WINDOW_AD_COUNTS_SQL = f"""
+SELECT make_timestamp(e - 9000000) AS window_start, make_timestamp(e) AS window_end,
+       adid, count(*) AS count
+FROM (SELECT adid, {_windows('us', 9, 6)} AS e FROM ({_CLICKS}))
+GROUP BY ALL"""

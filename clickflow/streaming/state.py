@@ -1,15 +1,17 @@
 """Keyed state tables kept as Parquet, written idempotently per batch.
 
-Both tables store every batch's rows in their own partition (``batch_col``) and write with
-dynamic partition overwrite, so a retried or redelivered batch replaces exactly what it
-wrote before and never counts twice.  They differ in how the current state is read:
+Both tables store the rows of every write unit (a stream micro-batch, or one load of
+several batches) in their own partition (``batch_col``) and write with dynamic partition
+overwrite, so a retried or redelivered unit replaces exactly what it wrote before and never
+counts twice.  Partitions follow write units rather than every logical batch, which keeps
+the number of files proportional to the writes, not to the length of the history.  They differ in how the current state is read:
 
 * :class:`IncrementTable` -- rows are count increments; the state of a key is their sum.
 * :class:`LatestTable` -- rows are absolute values (such as running totals emitted by a
   streaming aggregation); the state of a key is the row of its latest batch.
 
-Optional ``partition_by`` columns (for example the day) come first in the layout, so a reader
-that needs only some days prunes the rest.
+Optional ``partition_by`` columns (text, for example the day) come first in the layout, so a
+reader that needs only some days prunes the rest.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 class _BatchPartitionedTable:
@@ -57,7 +59,9 @@ class _BatchPartitionedTable:
         schema = self._stored_schema(spark)
         if schema is None:
             return None
-        fields = [f for f in schema.fields if f.name != self.batch_col]
+        # Partition values are read back as written (text), never re-typed from their look.
+        fields = [f for f in schema.fields if f.name != self.batch_col and f.name not in self.partition_by]
+        fields += [StructField(c, StringType()) for c in self.partition_by]
         typed = StructType(fields + [StructField(self.batch_col, LongType())])
         rows = spark.read.schema(typed).parquet(self.data_path)
         if before is not None:
@@ -77,9 +81,9 @@ class IncrementTable(_BatchPartitionedTable):
     def ledger_path(self) -> str:
         return f"{self.path}/applied_batches"
 
-    def applied_batches(self, spark: SparkSession) -> DataFrame:
+    def applied_batches(self, spark: SparkSession, id_col: str = "batch_id") -> DataFrame:
         """Batch ids already applied through :meth:`apply`."""
-        schema = StructType([StructField(self.batch_col, LongType())])
+        schema = StructType([StructField(id_col, LongType())])
         try:
             return spark.read.schema(schema).parquet(self.ledger_path)
         except Exception as err:
@@ -87,16 +91,21 @@ class IncrementTable(_BatchPartitionedTable):
                 return spark.createDataFrame([], schema)
             raise
 
-    def apply(self, increments: DataFrame) -> None:
-        """Merge increments of one or more batches; batches already applied change nothing.
+    def apply(self, increments: DataFrame, id_col: str = "batch_id") -> None:
+        """Merge the increments of one or more batches (``id_col``) exactly once per batch.
 
-        All new batches are written in one job, then recorded in the ledger.  A failure
-        between the two steps is harmless: the rerun rewrites the same partitions.
+        Batches already recorded in the ledger are skipped.  The remaining ones are written
+        in one job as a single load, whose partition id is the smallest new batch id, and
+        then recorded.  A failure between the two steps is harmless: the rerun finds the
+        same new batches and rewrites the same load partition.
         """
         spark = increments.sparkSession
-        fresh = increments.join(self.applied_batches(spark), self.batch_col, "left_anti")
-        self.write_batches(fresh)
-        (fresh.select(F.col(self.batch_col).cast("bigint")).distinct()
+        fresh = increments.join(self.applied_batches(spark, id_col), id_col, "left_anti")
+        load = fresh.agg(F.min(id_col)).first()[0]
+        if load is None:
+            return
+        self.write_batches(fresh.withColumn(self.batch_col, F.lit(load)))
+        (fresh.select(F.col(id_col).cast("bigint")).distinct()
          .write.mode("append").parquet(self.ledger_path))
 
     def read_increments(self, spark: SparkSession | None = None, before: int | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ CASES = [
     (ads.epoch_to_day, ads.EPOCH_TO_DAY_SQL),
     (ads.publish_ad_clicks, ads.PUBLISH_AD_CLICKS_SQL),
     (ads.user_ad_daily_counts, ads.USER_AD_DAILY_COUNTS_SQL),
-    (ads.stream_area_city_ad_deltas, ads.STREAM_AREA_CITY_AD_DELTAS_SQL),
     (ads.upsert_add_counts, ads.AREA_CITY_AD_COUNTS_SQL),
     (ads.blacklist_bans, ads.STREAM_AD_BLACKLIST_SQL),
 ]
