@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.schemas import CITY_INFO, PRODUCT_INFO, VISIT_ACTION
@@ -45,7 +46,7 @@ def create_external_table(spark: SparkSession, name: str, schema: StructType, lo
 
     Returns True when the table was created.  An existing table is left exactly as it is.
     """
-    if spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name.replace("`", "")):
         return False
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     opts = ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in delimited_options(sep).items())
@@ -98,3 +99,26 @@ def register_warehouse(spark: SparkSession, folder: str, database: str | None =
 
 def warehouse_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`")
+
+
+def load_warehouse_tables(spark: SparkSession, database: str, files: dict[str, str],
+                          table_root: str, sep: str = "\t") -> DataFrame:
+    """Create ``database`` and its warehouse tables if absent, then append one load of each file.
+
+    ``files`` maps a warehouse table name (see ``WAREHOUSE_TABLES``) to the delimited files
+    to load; each table lives in its own folder under ``table_root``.  Returns one row per
+    table with its row count, scanned by qualified name.
+    """
+    create_database(spark, database)
+    counts = []
+    for name, path in files.items():
+        _, schema = WAREHOUSE_TABLES[name]
+        qualified = f"`{database}`.`{name}`"
+        create_external_table(spark, qualified, schema, f"{table_root.rstrip('/')}/{name}", sep)
+        load_into_table(spark, path, qualified, sep)
+        counts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

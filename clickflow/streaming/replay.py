@@ -48,7 +48,8 @@ def stage_replay(df: DataFrame, folder: str, time_col: str = "arrival_time",
     spark = df.sparkSession
     staged, feed = f"{folder}/staged", f"{folder}/feed"
     (df.withColumn("_slice", interval_index(time_col, slice_seconds))
-     .write.mode("overwrite").partitionBy("_slice").parquet(staged))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("_slice").parquet(staged))
     laid_out = spark.read.parquet(staged)
     slices = sorted(r[0] for r in laid_out.select("_slice").distinct().collect())
     for s in slices:
