@@ -1,7 +1,9 @@
 """Catalog tables: declare delimited tables over folders, append files, scan by name.
 
-Tables are data-source tables (``USING csv``) with tab separators, no header, no quoting
-and ``\\N`` for NULL, the conventional warehouse text layout.  They need no Hive support.
+Tables are data-source tables (``USING csv``) with tab separators, no header and ``\\N`` for
+NULL, the conventional warehouse text layout; a field is quoted only when it is empty or
+holds a quote, separator or line break (see
+:func:`clickflow.sources.text_files.format_delimited`).  They need no Hive support.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ def _quote(text: str) -> str:
 
 
 def delimited_options(sep: str = "\t") -> dict[str, str]:
-    """Reader options of the warehouse text layout (no header, no quoting, ``\\N`` is NULL)."""
-    return {"sep": sep, "header": "false", "quote": "", "escape": "", "nullValue": NULL_TEXT,
-            "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+    """Reader options of the warehouse text layout (no header, ``\\N`` is NULL)."""
+    return {"sep": sep, "header": "false", "quote": '"', "escape": '"', "nullValue": NULL_TEXT,
+            "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
 
 

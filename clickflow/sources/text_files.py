@@ -16,10 +16,21 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     return spark.read.option("lineSep", line_sep).text(path)
 
 
+def _field(c, sep: str, null_text: str):
+    text = F.col(c).cast("string")
+    needs_quotes = (text == "") | text.contains('"') | text.contains(sep) | text.rlike("[\\r\\n]")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(text)
+
+
 def format_delimited(df: DataFrame, sep: str = "\t", null_text: str = NULL_TEXT) -> DataFrame:
-    """One text line per row: every column as text, joined by ``sep``, NULL as ``null_text``."""
-    cols = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns]
-    return df.select(F.concat_ws(sep, *cols).alias("value"))
+    """One text line per row: every column as text, joined by ``sep``.
+
+    NULL becomes ``null_text``; a field is wrapped in double quotes (inner quotes doubled)
+    only when it is empty or holds a quote, the separator or a line break, so an empty
+    string and NULL stay distinct and blanks are kept as they are.
+    """
+    return df.select(F.concat_ws(sep, *[_field(c, sep, null_text) for c in df.columns]).alias("value"))
 
 
 def write_delimited_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
