@@ -45,3 +45,13 @@ def split_list(text) -> Column:
 def strip_trailing(text, sep: str = " ") -> Column:
     """``text`` without trailing occurrences of ``sep``."""
     return F.regexp_replace(_col(text), re.escape(sep) + "+\\z", "")
+
+
+def with_column_once(df, name: str, expr: Column):
+    """``df`` plus column ``name`` = ``expr``, evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every later filter that uses it, so a
+    costly split referenced by several validity checks would run once per reference.  A
+    generator output is never inlined: exploding a one-element array yields the value once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

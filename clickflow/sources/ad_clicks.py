@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.numbers import parse_int64
-from clickflow.functions.text import split_dropping_trailing, strip_trailing
+from clickflow.functions.text import split_dropping_trailing, strip_trailing, with_column_once
 from clickflow.functions.time import epoch_ms_to_day
 
 FIELDS = ("ts", "area", "city", "userid", "adid")
@@ -24,13 +24,13 @@ def _pieces() -> Column:
 
 def _is_valid(pieces: Column) -> Column:
     return ((F.size(pieces) == len(FIELDS))
-            & ~F.exists(pieces, lambda p: p == "")
+            & ~F.array_contains(pieces, "")
             & parse_int64(F.get(pieces, 0), sign="").isNotNull())
 
 
 def with_validity(records: DataFrame) -> DataFrame:
-    return records.withColumn("_pieces", _pieces()).withColumn(
-        "_valid", F.coalesce(_is_valid(F.col("_pieces")), F.lit(False)))
+    split = with_column_once(records, "_pieces", _pieces())
+    return split.withColumn("_valid", F.coalesce(_is_valid(F.col("_pieces")), F.lit(False)))
 
 
 def parse_ad_clicks(records: DataFrame, zone: str = "UTC") -> DataFrame:

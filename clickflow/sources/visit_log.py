@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.numbers import parse_int64
-from clickflow.functions.text import split_dropping_trailing
+from clickflow.functions.text import split_dropping_trailing, with_column_once
 from clickflow.schemas import VISIT_ACTION, VISIT_NUMERIC_FIELDS
 
 N_FIELDS = len(VISIT_ACTION.fields)
@@ -20,7 +20,7 @@ N_FIELDS = len(VISIT_ACTION.fields)
 
 def _parsed(lines: DataFrame, sep: str) -> DataFrame:
     pieces = split_dropping_trailing(F.col("value"), sep)
-    parsed = lines.select("line_no", "value", pieces.alias("_p"))
+    parsed = with_column_once(lines.select("line_no", "value"), "_p", pieces)
     fields = []
     for i, field in enumerate(VISIT_ACTION.fields):
         raw = F.get(F.col("_p"), i)
