@@ -65,7 +65,11 @@ def upsert_add_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def blacklist_bans(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch form of the blacklist: each banned user with the batch that banned them."""
+    """Batch form of the blacklist: each banned user with the batch that banned them.
+
+    Computes over the whole stored topic what the streaming blacklist computes batch by
+    batch, for audits and for backfilling the ban table after a change of threshold.
+    """
     return ads.first_ban_batches(_clicks(spark, folder))
 
 
