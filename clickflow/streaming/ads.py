@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from clickflow.operators.ads import BATCH_SECONDS, BLACKLIST_THRESHOLD, with_batch_id
 from clickflow.sources.ad_clicks import ad_click_rejects, parse_ad_clicks
@@ -34,6 +34,13 @@ from clickflow.streaming.state import IncrementTable, LatestTable, _BatchPartiti
 KEYS = ["dt", "userid", "adid"]
 SPARK_BATCH = "stream_batch"
 BAN_SCHEMA = StructType([StructField("userid", StringType()), StructField("ban_batch", LongType())])
+COUNT_SCHEMA = StructType([StructField("userid", StringType()), StructField("adid", StringType()),
+                           StructField("count", LongType()), StructField("dt", StringType())])
+KEPT_SCHEMA = StructType([StructField(n, LongType() if n in ("record_id", "batch_id") else StringType())
+                          for n in ("record_id", "batch_id", "dt", "area", "city", "userid", "adid")])
+REJECT_SCHEMA = StructType([StructField("record_id", LongType()),
+                            StructField("arrival_time", TimestampType()),
+                            StructField("value", StringType())])
 
 
 class BlacklistJob:
@@ -46,10 +53,13 @@ class BlacklistJob:
         self.interval_seconds = interval_seconds
         self.zone = zone
         self.counts = IncrementTable(f"{self.folder}/user_ad_count", KEYS, SPARK_BATCH,
-                                     partition_by=["dt"])
-        self.bans = _BatchPartitionedTable(f"{self.folder}/black_list", ["userid"], SPARK_BATCH)
-        self.kept = _BatchPartitionedTable(f"{self.folder}/filtered_clicks", [], SPARK_BATCH)
-        self.rejects = _BatchPartitionedTable(f"{self.folder}/rejects", [], SPARK_BATCH)
+                                     partition_by=["dt"], schema=COUNT_SCHEMA)
+        self.bans = _BatchPartitionedTable(f"{self.folder}/black_list", ["userid"], SPARK_BATCH,
+                                           schema=BAN_SCHEMA)
+        self.kept = _BatchPartitionedTable(f"{self.folder}/filtered_clicks", [], SPARK_BATCH,
+                                           schema=KEPT_SCHEMA)
+        self.rejects = _BatchPartitionedTable(f"{self.folder}/rejects", [], SPARK_BATCH,
+                                              schema=REJECT_SCHEMA)
 
     # -- state readers ------------------------------------------------------------------
     def banned(self, spark: SparkSession, before: int | None = None) -> DataFrame:
@@ -86,18 +96,19 @@ class BlacklistJob:
                        .withColumn("running", running)
                        .where(F.col("running") >= self.threshold))
             new_bans = (reached.groupBy("userid").agg(F.min("batch_id").alias("ban_batch"))
-                        .join(prior_bans.select("userid"), "userid", "left_anti"))
+                        .join(prior_bans.select("userid"), "userid", "left_anti")).persist()
             nb = new_bans.select(F.col("userid").alias("_uid"), F.col("ban_batch").alias("_ban"))
             # Clicks after a user's ban interval within this micro-batch are dropped too.
             kept = clicks.join(nb, (F.col("userid") == F.col("_uid"))
-                               & (F.col("_ban") < F.col("batch_id")), "left_anti")
+                               & (F.col("_ban") < F.col("batch_id")), "left_anti").persist()
             self.kept.write_batches(kept.select("record_id", "batch_id", "dt", "area", "city",
                                                 "userid", "adid")
                                     .withColumn(SPARK_BATCH, F.lit(batch_id)))
             self.counts.write_batches(kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"))
                                       .withColumn(SPARK_BATCH, F.lit(batch_id)))
             self.bans.write_batches(new_bans.withColumn(SPARK_BATCH, F.lit(batch_id)))
-            clicks.unpersist()
+            for df in (kept, new_bans, clicks):
+                df.unpersist()
         finally:
             records.unpersist()
 

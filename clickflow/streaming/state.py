@@ -25,11 +25,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 class _BatchPartitionedTable:
     def __init__(self, path: str, keys: Sequence[str], batch_col: str = "batch_id",
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), schema: StructType | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.batch_col = batch_col
         self.partition_by = list(partition_by)
+        # Schema of the stored rows (without the batch column); inferred from the files
+        # on first read when not given, then remembered.
+        self.schema = schema
 
     @property
     def data_path(self) -> str:
@@ -40,19 +43,32 @@ class _BatchPartitionedTable:
 
     def write_batches(self, rows: DataFrame) -> None:
         """Store ``rows``, replacing the stored rows of every batch id present in them."""
+        # Spread rows by a hash of the keys (or of the whole row) together with the partition
+        # columns: a write unit is never funnelled into one task, and adaptive execution
+        # coalesces small writes into few files.
+        spread = F.xxhash64(*(self.keys or [c for c in rows.columns if c != self.batch_col]))
         (rows.withColumn(self.batch_col, F.col(self.batch_col).cast("bigint"))
-         .repartition(*self.partition_by, self.batch_col)
+         .repartition(*self.partition_by, spread)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, self.batch_col).parquet(self.data_path))
 
     def _stored_schema(self, spark: SparkSession) -> StructType | None:
+        if self.schema is not None:
+            return self.schema if self._has_data(spark) else None
         try:
-            return spark.read.parquet(self.data_path).schema
+            self.schema = spark.read.parquet(self.data_path).schema
+            return self.schema
         except Exception as err:  # nothing written yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
 
+    def _has_data(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.data_path)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
     def read_rows(self, spark: SparkSession | None = None, before: int | None = None) -> DataFrame | None:
         """Stored rows (all batches, or only batches below ``before``); None when empty."""
         spark = spark or self._spark()
@@ -73,8 +89,9 @@ class IncrementTable(_BatchPartitionedTable):
     """Additive state: per-batch count increments; a key's value is the sum of its rows."""
 
     def __init__(self, path: str, keys: Sequence[str], batch_col: str = "batch_id",
-                 value_col: str = "count", partition_by: Sequence[str] = ()):
-        super().__init__(path, keys, batch_col, partition_by)
+                 value_col: str = "count", partition_by: Sequence[str] = (),
+                 schema: StructType | None = None):
+        super().__init__(path, keys, batch_col, partition_by, schema)
         self.value_col = value_col
 
     @property
