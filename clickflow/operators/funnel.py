@@ -32,10 +32,12 @@ def session_page_hops(actions: DataFrame, bucket_chars: int = MINUTE) -> DataFra
     """
     rows = _bucketed(actions, bucket_chars)
     in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "page_id")
-    rows = rows.withColumn("_next", F.lead("page_id").over(in_bucket))
-    # One row per bucket: its first page, and the first page of the session's next bucket.
-    firsts = (rows.groupBy("session_id", "_bucket")
-              .agg(F.min(F.struct("action_time", "page_id")).getField("page_id").alias("_first")))
+    rows = (rows.withColumn("_next", F.lead("page_id").over(in_bucket))
+            .withColumn("_pos", F.row_number().over(in_bucket)))
+    # One row per bucket: the first page of the session's next bucket.  The first rows come
+    # from the same window pass, so the log is scanned and shuffled once.
+    firsts = rows.where(F.col("_pos") == 1).select("session_id", "_bucket",
+                                                     F.col("page_id").alias("_first"))
     by_bucket = Window.partitionBy("session_id").orderBy("_bucket")
     firsts = firsts.select("session_id", "_bucket",
                            F.lead("_first").over(by_bucket).alias("_next_bucket_first"))
