@@ -89,3 +89,18 @@ def test_blacklist_batch_rules(spark):
     kept = ad_ops.clicks_after_blacklist(clicks, ad_ops.first_ban_batches(clicks))
     counts = {(r.userid, r.adid): r["count"] for r in ad_ops.user_ad_daily_counts(kept).collect()}
     assert counts[("u1", "1")] == 104 and counts[("u2", "1")] == 60 and counts[("u3", "1")] == 100
+
+
+def test_publish_round_trip_on_stored_topic(spark):
+    from clickflow.sources.tables import read_table
+    records = read_table(spark, data_dir("sf0.01"), "ad_click_records")
+    clicks = parse_ad_clicks(records)
+    lines = format_ad_clicks(clicks)
+    joined = (lines.join(records.select("record_id", F.regexp_replace("value", " +$", "").alias("v"))
+                         .dropDuplicates(["record_id"]), "record_id"))
+    assert joined.where("line <> v").count() == 0
+    reparsed = parse_ad_clicks(lines.select("record_id", F.col("line").alias("value"),
+                                            F.lit(None).cast("timestamp").alias("arrival_time")))
+    fields = ["record_id", "ts_ms", "area", "city", "userid", "adid"]
+    assert reparsed.select(fields).exceptAll(clicks.select(fields)).count() == 0
+    assert clicks.select(fields).exceptAll(reparsed.select(fields)).count() == 0
