@@ -64,13 +64,13 @@ def upsert_add_counts(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_totals(spark)
 
 
-def blacklist_bans(spark: SparkSession, folder: str) -> DataFrame:
+def blacklist_bans(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
     """Batch form of the blacklist: each banned user with the batch that banned them.
 
     Computes over the whole stored topic what the streaming blacklist computes batch by
     batch, for audits and for backfilling the ban table after a change of threshold.
     """
-    return ads.first_ban_batches(_clicks(spark, folder))
+    return ads.first_ban_batches(_clicks(spark, folder), threshold)
 
 
 # --- Reference statements (DuckDB) -------------------------------------------------------
@@ -134,22 +134,22 @@ running AS (
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
   FROM per_batch),
 bans AS (
-  SELECT userid, min(batch_id) AS ban_batch FROM running WHERE total >= 100 GROUP BY userid),
+  SELECT userid, min(batch_id) AS ban_batch FROM running WHERE total >= {threshold} GROUP BY userid),
 kept AS (
   SELECT c.* FROM clicks c
   WHERE NOT EXISTS (SELECT 1 FROM bans b WHERE b.userid = c.userid AND b.ban_batch < c.batch_id))"""
 
-STREAM_AD_BLACKLIST_SQL = f"""
-WITH {_PARSE.strip()},
-{_BANS.strip()}
-SELECT userid, ban_batch FROM bans"""
 
-STREAM_USER_AD_COUNTS_SQL = f"""
-WITH {_PARSE.strip()},
-{_BANS.strip()}
-SELECT dt, userid, adid, count(*) AS count FROM kept GROUP BY ALL"""
+def blacklist_sql(threshold: int = 100) -> dict[str, str]:
+    """Statements of the blacklist outputs (bans, kept counts, kept clicks) for ``threshold``."""
+    head = f"WITH {_PARSE.strip()},\n{_BANS.strip().format(threshold=threshold)}\n"
+    return {
+        "bans": head + "SELECT userid, ban_batch FROM bans",
+        "counts": head + "SELECT dt, userid, adid, count(*) AS count FROM kept GROUP BY ALL",
+        "clicks": head + "SELECT record_id, batch_id, dt, area, city, userid, adid FROM kept",
+    }
 
-STREAM_FILTERED_AD_CLICKS_SQL = f"""
-WITH {_PARSE.strip()},
-{_BANS.strip()}
-SELECT record_id, batch_id, dt, area, city, userid, adid FROM kept"""
+
+STREAM_AD_BLACKLIST_SQL = blacklist_sql()["bans"]
+STREAM_USER_AD_COUNTS_SQL = blacklist_sql()["counts"]
+STREAM_FILTERED_AD_CLICKS_SQL = blacklist_sql()["clicks"]

@@ -120,27 +120,28 @@ def stream_area_city_ad_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_totals(spark).select("batch_id", "dt", "area", "city", "adid", "count")
 
 
-def _blacklist(spark: SparkSession, folder: str) -> ad_streams.BlacklistJob:
+def run_blacklist(spark: SparkSession, folder: str, threshold: int = 100) -> ad_streams.BlacklistJob:
+    """Run the blacklist stream over a replay of the ad-click topic; returns the finished job."""
     work = new_work_folder(spark, "ad-blacklist")
     replay = _replay(spark, folder, "ad_click_records", work)
-    job = ad_streams.BlacklistJob(f"{work}/state")
+    job = ad_streams.BlacklistJob(f"{work}/state", threshold=threshold)
     job.run(replay.stream(spark), checkpoint=f"{work}/checkpoint")
     return job
 
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Users banned by the self-updating blacklist, with the batch that banned them."""
-    return _blacklist(spark, folder).banned(spark)
+    return run_blacklist(spark, folder).banned(spark)
 
 
 def stream_user_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day user/ad click counts kept by the blacklist job."""
-    return _blacklist(spark, folder).user_ad_counts(spark)
+    return run_blacklist(spark, folder).user_ad_counts(spark)
 
 
 def stream_filtered_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks that pass the blacklist filter of their batch."""
-    return _blacklist(spark, folder).filtered_clicks(spark)
+    return run_blacklist(spark, folder).filtered_clicks(spark)
 
 
 # --- Reference statements (DuckDB) -------------------------------------------------------

@@ -24,3 +24,17 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck_rows(folder, sql))
+
+
+def test_blacklist_feedback_with_a_low_threshold(spark):
+    # The stored sf0.01 topic never reaches 100 clicks per user, ad and day; a lower threshold
+    # makes bans happen mid-stream so the feedback on later batches is exercised.
+    folder = data_dir("sf0.01")
+    statements = ads.blacklist_sql(threshold=20)
+    job = streams.run_blacklist(spark, folder, threshold=20)
+    bans = duck_rows(folder, statements["bans"])
+    assert len(bans) > 0
+    assert_same_rows(job.banned(spark), bans)
+    assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
+    assert_same_rows(job.filtered_clicks(spark), duck_rows(folder, statements["clicks"]))
+    assert_same_rows(ads.blacklist_bans(spark, folder, threshold=20), bans)
