@@ -1,7 +1,7 @@
 """Streaming jobs run end to end over a replay of the stored tables.
 
 Each job stages its input table for an ordered replay (by arrival time, two days per slice,
-two files per trigger), runs the streaming query until the replay is exhausted, and
+four files per trigger), runs the streaming query until the replay is exhausted, and
 returns the final state or sink contents.  All folders live under the session's shared
 checkpoint folder, one fresh folder per run.
 """
@@ -24,7 +24,7 @@ from clickflow.streaming.replay import DAY_SECONDS, Replay, stage_replay
 from clickflow.streaming.state import IncrementTable, LatestTable
 
 REPLAY_SLICE_SECONDS = 2 * DAY_SECONDS
-FILES_PER_TRIGGER = 2
+FILES_PER_TRIGGER = 4
 
 
 def _replay(spark: SparkSession, folder: str, table: str, work: str) -> Replay:

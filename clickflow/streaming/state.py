@@ -43,12 +43,9 @@ class _BatchPartitionedTable:
 
     def write_batches(self, rows: DataFrame) -> None:
         """Store ``rows``, replacing the stored rows of every batch id present in them."""
-        # Spread rows by a hash of the keys (or of the whole row) together with the partition
-        # columns: a write unit is never funnelled into one task, and adaptive execution
-        # coalesces small writes into few files.
-        spread = F.xxhash64(*(self.keys or [c for c in rows.columns if c != self.batch_col]))
+        # Rows keep the partitioning they arrive with (scan splits or an aggregation's
+        # shuffle), so a write unit is written by many tasks and costs no extra shuffle.
         (rows.withColumn(self.batch_col, F.col(self.batch_col).cast("bigint"))
-         .repartition(*self.partition_by, spread)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, self.batch_col).parquet(self.data_path))
 
