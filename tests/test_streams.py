@@ -38,3 +38,54 @@ def test_blacklist_feedback_with_a_low_threshold(spark):
     assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
     assert_same_rows(job.filtered_clicks(spark), duck_rows(folder, statements["clicks"]))
     assert_same_rows(ads.blacklist_bans(spark, folder, threshold=20), bans)
+
+
+def _drop_last_commit(checkpoint):
+    import os
+    commits = os.path.join(checkpoint.removeprefix("file:"), "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def _halves(spark, folder, table):
+    from pyspark.sql import functions as F
+    from clickflow.sources.tables import read_table
+    df = read_table(spark, folder, table)
+    cut = df.agg(F.percentile_approx("arrival_time", 0.5)).first()[0]
+    return df.where(F.col("arrival_time") < cut), df.where(F.col("arrival_time") >= cut)
+
+
+def test_blacklist_resumes_and_ignores_a_redelivered_batch(spark):
+    from clickflow.session import new_work_folder
+    from clickflow.streaming.ads import BlacklistJob
+    from clickflow.streaming.replay import stage_replay
+    folder = data_dir("sf0.01")
+    work = new_work_folder(spark, "t-blacklist-restart")
+    first, second = _halves(spark, folder, "ad_click_records")
+    job = BlacklistJob(f"{work}/state", threshold=20)
+    checkpoint = f"{work}/checkpoint"
+    job.run(stage_replay(first, f"{work}/replay", files_per_trigger=2).stream(spark), checkpoint)
+    _drop_last_commit(checkpoint)  # as if the query died before committing its last batch
+    job = BlacklistJob(f"{work}/state", threshold=20)
+    job.run(stage_replay(second, f"{work}/replay", files_per_trigger=2).stream(spark), checkpoint)
+    statements = ads.blacklist_sql(threshold=20)
+    assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
+    assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
+
+
+def test_area_city_totals_resume_after_a_stop(spark):
+    from clickflow.session import new_work_folder
+    from clickflow.streaming.ads import run_area_city_ad_totals
+    from clickflow.streaming.replay import stage_replay
+    folder = data_dir("sf0.01")
+    work = new_work_folder(spark, "t-totals-restart")
+    first, second = _halves(spark, folder, "ad_click_records")
+    run_area_city_ad_totals(stage_replay(first, f"{work}/replay", files_per_trigger=2).stream(spark), work)
+    _drop_last_commit(f"{work}/checkpoint")
+    table, _ = run_area_city_ad_totals(
+        stage_replay(second, f"{work}/replay", files_per_trigger=2).stream(spark), work)
+    assert_same_rows(table.read_latest(spark).select("dt", "area", "city", "adid", "count"),
+                     duck_rows(folder, ads.AREA_CITY_AD_COUNTS_SQL))
