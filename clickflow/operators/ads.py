@@ -39,17 +39,6 @@ def area_city_ad_deltas(clicks: DataFrame, interval_seconds: int = BATCH_SECONDS
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def window_counts(df: DataFrame, time_col: str, length: str, slide: str, key: str | None,
-                  start_offset: str | None = None) -> DataFrame:
-    """Counts per sliding window (and ``key``), windows ending on multiples of ``slide``."""
-    w = F.window(time_col, length, slide, start_offset) if start_offset else F.window(time_col, length, slide)
-    keys = [w.alias("window")] + ([F.col(key)] if key else [])
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    return out.select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"),
-                      *([key] if key else []), "count")
-
-
 def first_ban_batches(clicks: DataFrame, threshold: int = BLACKLIST_THRESHOLD,
                       interval_seconds: int = BATCH_SECONDS) -> DataFrame:
     """For each user who is ever banned, the batch that bans them.

@@ -9,7 +9,6 @@ checkpoint folder, one fresh folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickflow.functions.time import interval_index
 from clickflow.operators import words

@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from clickflow.operators.ads import BATCH_SECONDS, BLACKLIST_THRESHOLD, with_batch_id
 from clickflow.sources.ad_clicks import ad_click_rejects, parse_ad_clicks
 from clickflow.streaming.replay import run_to_end
-from clickflow.streaming.state import IncrementTable, LatestTable, _BatchPartitionedTable
+from clickflow.streaming.state import IncrementTable, LatestTable, BatchPartitionedTable
 
 KEYS = ["dt", "userid", "adid"]
 SPARK_BATCH = "stream_batch"
@@ -54,11 +54,11 @@ class BlacklistJob:
         self.zone = zone
         self.counts = IncrementTable(f"{self.folder}/user_ad_count", KEYS, SPARK_BATCH,
                                      partition_by=["dt"], schema=COUNT_SCHEMA)
-        self.bans = _BatchPartitionedTable(f"{self.folder}/black_list", ["userid"], SPARK_BATCH,
+        self.bans = BatchPartitionedTable(f"{self.folder}/black_list", ["userid"], SPARK_BATCH,
                                            schema=BAN_SCHEMA)
-        self.kept = _BatchPartitionedTable(f"{self.folder}/filtered_clicks", [], SPARK_BATCH,
+        self.kept = BatchPartitionedTable(f"{self.folder}/filtered_clicks", [], SPARK_BATCH,
                                            schema=KEPT_SCHEMA)
-        self.rejects = _BatchPartitionedTable(f"{self.folder}/rejects", [], SPARK_BATCH,
+        self.rejects = BatchPartitionedTable(f"{self.folder}/rejects", [], SPARK_BATCH,
                                               schema=REJECT_SCHEMA)
 
     # -- state readers ------------------------------------------------------------------

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-class _BatchPartitionedTable:
+class BatchPartitionedTable:
+    """Rows stored per write unit (``batch_col``), each unit replaced atomically on rewrite."""
+
     def __init__(self, path: str, keys: Sequence[str], batch_col: str = "batch_id",
                  partition_by: Sequence[str] = (), schema: StructType | None = None):
         self.path = path.rstrip("/")
@@ -82,7 +84,7 @@ class _BatchPartitionedTable:
         return rows
 
 
-class IncrementTable(_BatchPartitionedTable):
+class IncrementTable(BatchPartitionedTable):
     """Additive state: per-batch count increments; a key's value is the sum of its rows."""
 
     def __init__(self, path: str, keys: Sequence[str], batch_col: str = "batch_id",
@@ -134,7 +136,7 @@ class IncrementTable(_BatchPartitionedTable):
                 .agg(F.sum(self.value_col).cast("bigint").alias(self.value_col)))
 
 
-class LatestTable(_BatchPartitionedTable):
+class LatestTable(BatchPartitionedTable):
     """Absolute state: each batch writes current values; a key's state is its latest row."""
 
     def read_latest(self, spark: SparkSession | None = None) -> DataFrame:

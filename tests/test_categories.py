@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from clickflow.operators import categories as ops
 from clickflow.plans import categories as plans
