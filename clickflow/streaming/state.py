@@ -116,13 +116,16 @@ class IncrementTable(BatchPartitionedTable):
         same new batches and rewrites the same load partition.
         """
         spark = increments.sparkSession
-        fresh = increments.join(self.applied_batches(spark, id_col), id_col, "left_anti")
-        load = fresh.agg(F.min(id_col)).first()[0]
-        if load is None:
-            return
-        self.write_batches(fresh.withColumn(self.batch_col, F.lit(load)))
-        (fresh.select(F.col(id_col).cast("bigint")).distinct()
-         .write.mode("append").parquet(self.ledger_path))
+        fresh = increments.join(self.applied_batches(spark, id_col), id_col, "left_anti").persist()
+        try:
+            load = fresh.agg(F.min(id_col)).first()[0]
+            if load is None:
+                return
+            self.write_batches(fresh.withColumn(self.batch_col, F.lit(load)))
+            (fresh.select(F.col(id_col).cast("bigint")).distinct()
+             .write.mode("append").parquet(self.ledger_path))
+        finally:
+            fresh.unpersist()
 
     def read_increments(self, spark: SparkSession | None = None, before: int | None = None) -> DataFrame:
         rows = self.read_rows(spark, before)
