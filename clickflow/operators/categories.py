@@ -63,28 +63,33 @@ def classify_actions(actions: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
-def _tagged(ids: Column, kind: str) -> Column:
-    return F.transform(ids, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("category_id")))
-
-
-def _empty_tags() -> Column:
-    return F.array().cast("array<struct<kind:string,category_id:string>>")
+def _kind_groups() -> Column:
+    """The three (kind, category ids) groups of a row; a group is NULL when absent."""
+    return F.array(
+        F.struct(F.lit("click").alias("kind"),
+                 F.when(is_click(), F.array(F.col("click_category_id").cast("string"))).alias("ids")),
+        F.struct(F.lit("order").alias("kind"),
+                 F.when(has_order(), split_list("order_category_ids")).alias("ids")),
+        F.struct(F.lit("pay").alias("kind"),
+                 F.when(has_pay(), split_list("pay_category_ids")).alias("ids")))
 
 
 def _action_pairs(actions: DataFrame, mode: str) -> DataFrame:
-    """One row per (kind, category_id) contribution of each visit row."""
-    click = F.when(is_click(), _tagged(F.array(F.col("click_category_id").cast("string")), "click"))
-    order = F.when(has_order(), _tagged(split_list("order_category_ids"), "order"))
-    pay = F.when(has_pay(), _tagged(split_list("pay_category_ids"), "pay"))
+    """One row per (kind, category_id) contribution of each visit row.
+
+    Built from generators only (no lambda functions), so the whole expansion stays inside
+    generated code.
+    """
     if mode == "precedence":
-        pairs = F.coalesce(click, order, pay, _empty_tags())
+        ids = (F.when(is_click(), F.array(F.col("click_category_id").cast("string")))
+               .when(has_order(), split_list("order_category_ids"))
+               .when(has_pay(), split_list("pay_category_ids")))
+        groups = actions.select(action_kind().alias("kind"), ids.alias("ids")).where("kind IS NOT NULL")
     elif mode == "independent":
-        pairs = F.concat(F.coalesce(click, _empty_tags()), F.coalesce(order, _empty_tags()),
-                         F.coalesce(pay, _empty_tags()))
+        groups = actions.select(F.inline(_kind_groups()))
     else:
         raise ValueError(f"unknown counting mode {mode!r}; use 'precedence' or 'independent'")
-    return (actions.select(F.explode(pairs).alias("p"))
-            .select("p.kind", "p.category_id"))
+    return groups.select("kind", F.explode("ids").alias("category_id"))
 
 
 def category_action_counts(actions: DataFrame, mode: str = "precedence") -> DataFrame:
@@ -126,17 +131,15 @@ def explode_category_ids(actions: DataFrame) -> DataFrame:
     Both lists are expanded whether or not the row is also a click.
     Output: session_id, action_time, kind ('order' or 'pay'), category_id, position.
     """
-    def tagged(col: str, kind: str, present: Column) -> Column:
-        items = F.transform(split_list(col), lambda x, i: F.struct(
-            F.lit(kind).alias("kind"), x.alias("category_id"), (i + 1).alias("position")))
-        return F.coalesce(F.when(present, items),
-                          F.array().cast("array<struct<kind:string,category_id:string,position:int>>"))
-
-    both = F.concat(tagged("order_category_ids", "order", has_order()),
-                    tagged("pay_category_ids", "pay", has_pay()))
-    return (actions.select("session_id", "action_time", F.explode(both).alias("e"))
-            .select("session_id", "action_time", "e.kind", "e.category_id",
-                    F.col("e.position").cast("int").alias("position")))
+    lists = F.array(
+        F.struct(F.lit("order").alias("kind"),
+                 F.when(has_order(), split_list("order_category_ids")).alias("ids")),
+        F.struct(F.lit("pay").alias("kind"),
+                 F.when(has_pay(), split_list("pay_category_ids")).alias("ids")))
+    return (actions.select("session_id", "action_time", F.inline(lists))
+            .select("session_id", "action_time", "kind", F.posexplode("ids").alias("_i", "category_id"))
+            .select("session_id", "action_time", "kind", "category_id",
+                    (F.col("_i") + 1).cast("int").alias("position")))
 
 
 def click_rows(actions: DataFrame) -> DataFrame:
