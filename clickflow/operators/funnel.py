@@ -57,7 +57,7 @@ def session_page_paths(actions: DataFrame, bucket_chars: int = MINUTE) -> DataFr
               .agg(F.array_sort(F.collect_list(F.struct("action_time", "page_id"))).alias("_items")))
     paths = (chunks.groupBy("session_id")
              .agg(F.array_sort(F.collect_list(F.struct("_bucket", "_items"))).alias("_chunks")))
-    pages = F.flatten(F.transform("_chunks", lambda c: F.transform(c["_items"], lambda i: i["page_id"])))
+    pages = F.flatten(F.col("_chunks._items")).getField("page_id")
     return (paths.select("session_id", pages.alias("pages"))
             .withColumn("action_count", F.size("pages").cast("bigint")))
 

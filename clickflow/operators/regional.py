@@ -59,7 +59,7 @@ def city_remark(cities: str, total: str, style: str = "share",
                 other_label: str = OTHER_LABEL) -> Column:
     """Text summary of the two leading cities of a group and the rest.
 
-    ``cities`` names an array column of struct(city_name, click_count) ordered by clicks
+    ``cities`` names an array column of structs with city_name and click_count, ordered by clicks
     descending, then name ascending; ``total`` names the group's click total.  Each of the
     first two cities gives its name, a blank, its value and ``,``; with more than two cities
     the remainder is appended as ``other_label`` plus its value, without a trailing comma.
@@ -93,10 +93,9 @@ def area_product_city_summary(enriched: DataFrame) -> DataFrame:
     Counting by city first keeps the per-group list to one entry per distinct city.
     """
     per_city = area_product_city_counts(enriched)
-    ordered = F.transform(
-        F.array_sort(F.collect_list(F.struct((-F.col("click_count")).alias("neg"), "city_name",
-                                             "click_count"))),
-        lambda c: F.struct(c["city_name"].alias("city_name"), c["click_count"].alias("click_count")))
+    # Sorting structs of (-clicks, name) orders cities by clicks descending, then name.
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("click_count")).alias("neg"),
+                                                   "city_name", "click_count")))
     return (per_city.groupBy("area", "product_name")
             .agg(F.sum("click_count").alias("click_count"), ordered.alias("_cities")))
 
