@@ -52,24 +52,17 @@ class BatchPartitionedTable:
          .partitionBy(*self.partition_by, self.batch_col).parquet(self.data_path))
 
     def _stored_schema(self, spark: SparkSession) -> StructType | None:
-        if self.schema is not None:
-            return self.schema if self._has_data(spark) else None
-        try:
-            self.schema = spark.read.parquet(self.data_path).schema
-            return self.schema
-        except Exception as err:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def _has_data(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.data_path)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        if self.schema is None:
+            try:
+                self.schema = spark.read.parquet(self.data_path).schema
+            except Exception as err:  # nothing written yet
+                if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                    return None
+                raise
+        return self.schema
 
     def read_rows(self, spark: SparkSession | None = None, before: int | None = None) -> DataFrame | None:
-        """Stored rows (all batches, or only batches below ``before``); None when empty."""
+        """Stored rows (all batches, or only batches below ``before``); None before any write."""
         spark = spark or self._spark()
         schema = self._stored_schema(spark)
         if schema is None:
@@ -78,7 +71,12 @@ class BatchPartitionedTable:
         fields = [f for f in schema.fields if f.name != self.batch_col and f.name not in self.partition_by]
         fields += [StructField(c, StringType()) for c in self.partition_by]
         typed = StructType(fields + [StructField(self.batch_col, LongType())])
-        rows = spark.read.schema(typed).parquet(self.data_path)
+        try:
+            rows = spark.read.schema(typed).parquet(self.data_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
         if before is not None:
             rows = rows.where(F.col(self.batch_col) < before)
         return rows
