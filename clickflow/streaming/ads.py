@@ -6,7 +6,9 @@ later clicks dropped.  A streaming aggregate cannot express that, so the job run
 stream's batch id:
 
 * ``user_ad_count`` -- per-batch click increments per (dt, userid, adid), also
-  partitioned by day so a batch reads back only the days it touches;
+  partitioned by day so a batch reads back only the days it touches; every few batches the
+  touched days are folded into snapshots, so a batch reads one snapshot per day plus the
+  increments written since;
 * ``black_list`` -- banned users with the arrival interval (``ban_batch``) that banned them;
   rows are only ever added;
 * ``filtered_clicks`` -- the clicks that survived the filter.
@@ -47,9 +49,11 @@ class BlacklistJob:
     """The click-fraud blacklist over a stream of raw ad-click records."""
 
     def __init__(self, folder: str, threshold: int = BLACKLIST_THRESHOLD,
-                 interval_seconds: int = BATCH_SECONDS, zone: str = "UTC"):
+                 interval_seconds: int = BATCH_SECONDS, zone: str = "UTC",
+                 snapshot_every: int = 6):
         self.folder = folder.rstrip("/")
         self.threshold = threshold
+        self.snapshot_every = snapshot_every
         self.interval_seconds = interval_seconds
         self.zone = zone
         self.counts = IncrementTable(f"{self.folder}/user_ad_count", KEYS, SPARK_BATCH,
@@ -79,7 +83,7 @@ class BlacklistJob:
         spark = records.sparkSession
         records = records.persist()
         try:
-            self.rejects.write_batches(ad_click_rejects(records).withColumn(SPARK_BATCH, F.lit(batch_id)))
+            self.rejects.write_batch(ad_click_rejects(records), batch_id)
             clicks = with_batch_id(parse_ad_clicks(records, self.zone), self.interval_seconds)
             prior_bans = self.banned(spark, before=batch_id)
             pb = prior_bans.select(F.col("userid").alias("_uid"), F.col("ban_batch").alias("_ban"))
@@ -88,7 +92,9 @@ class BlacklistJob:
                                  & (F.col("_ban") < F.col("batch_id")), "left_anti").persist()
             per_interval = (clicks.groupBy(*KEYS, "batch_id")
                             .agg(F.count(F.lit(1)).alias("n")))
-            prior = self._prior_totals(spark, per_interval, batch_id)
+            # Read once: writing the state tables below invalidates cached plans over them.
+            days = self._days(per_interval)
+            prior = self._prior_totals(spark, per_interval, batch_id, days)
             running = (F.coalesce(F.col("prior"), F.lit(0))
                        + F.sum("n").over(Window.partitionBy(*KEYS).orderBy("batch_id")
                                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -101,25 +107,30 @@ class BlacklistJob:
             # Clicks after a user's ban interval within this micro-batch are dropped too.
             kept = clicks.join(nb, (F.col("userid") == F.col("_uid"))
                                & (F.col("_ban") < F.col("batch_id")), "left_anti").persist()
-            self.kept.write_batches(kept.select("record_id", "batch_id", "dt", "area", "city",
-                                                "userid", "adid")
-                                    .withColumn(SPARK_BATCH, F.lit(batch_id)))
-            self.counts.write_batches(kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"))
-                                      .withColumn(SPARK_BATCH, F.lit(batch_id)))
-            self.bans.write_batches(new_bans.withColumn(SPARK_BATCH, F.lit(batch_id)))
+            self.kept.write_batch(kept.select("record_id", "batch_id", "dt", "area", "city",
+                                              "userid", "adid"), batch_id)
+            self.counts.write_batch(kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")),
+                                    batch_id)
+            self.bans.write_batch(new_bans, batch_id)
+            if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+                self.counts.write_snapshot(spark, batch_id + 1, days)
             for df in (kept, new_bans, clicks):
                 df.unpersist()
         finally:
             records.unpersist()
 
-    def _prior_totals(self, spark: SparkSession, per_interval: DataFrame, batch_id: int) -> DataFrame:
-        days = [r.dt for r in per_interval.select("dt").distinct().collect()]
-        stored = self.counts.read_rows(spark, before=batch_id)
-        if stored is None or not days:
+    @staticmethod
+    def _days(per_interval: DataFrame) -> list[str]:
+        # The days a micro-batch touches: a short list (click lateness is bounded by days).
+        return [r.dt for r in per_interval.select("dt").distinct().collect()]
+
+    def _prior_totals(self, spark: SparkSession, per_interval: DataFrame, batch_id: int,
+                      days: list[str]) -> DataFrame:
+        totals = self.counts.read_totals_before(spark, batch_id, days)
+        if totals is None:
             return spark.createDataFrame([], "dt string, userid string, adid string, prior bigint")
-        return (stored.where(F.col("dt").isin(days))
-                .join(per_interval.select(*KEYS).distinct(), KEYS, "left_semi")
-                .groupBy(*KEYS).agg(F.sum("count").alias("prior")))
+        return (totals.join(per_interval.select(*KEYS).distinct(), KEYS, "left_semi")
+                .withColumnRenamed("count", "prior"))
 
     def run(self, records: DataFrame, checkpoint: str | None = None, wait: bool = True):
         """Start the job on a stream of raw records (record_id, arrival_time, value, ...)."""
@@ -143,7 +154,7 @@ def run_area_city_ad_totals(records: DataFrame, folder: str, zone: str = "UTC",
                         SPARK_BATCH, partition_by=["dt"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_batches(batch.withColumn(SPARK_BATCH, F.lit(batch_id)))
+        table.write_batch(batch, batch_id)
 
     q = (area_city_ad_totals(records, zone).writeStream
          .option("checkpointLocation", f"{folder}/checkpoint").outputMode("update")

@@ -50,7 +50,7 @@ def upsert_latest(stream: DataFrame, table: LatestTable, checkpoint: str,
                   output_mode: str = "update", wait: bool = True):
     """Write each batch's updated rows of a streaming aggregation into ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_batches(batch.withColumn(table.batch_col, F.lit(batch_id)))
+        table.write_batch(batch, batch_id)
     q = _start(stream, checkpoint, output_mode, handler=handle)
     if wait:
         run_to_end(q)
@@ -61,7 +61,7 @@ def add_increments(stream: DataFrame, table: IncrementTable,
                    per_batch: Callable[[DataFrame], DataFrame], checkpoint: str, wait: bool = True):
     """Write ``per_batch(batch)`` of every micro-batch as that batch's increments."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_batches(per_batch(batch).withColumn(table.batch_col, F.lit(batch_id)))
+        table.write_batch(per_batch(batch), batch_id)
     q = _start(stream, checkpoint, "append", handler=handle)
     if wait:
         run_to_end(q)

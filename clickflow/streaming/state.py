@@ -1,17 +1,20 @@
 """Keyed state tables kept as Parquet, written idempotently per batch.
 
 Both tables store the rows of every write unit (a stream micro-batch, or one load of
-several batches) in their own partition (``batch_col``) and write with dynamic partition
-overwrite, so a retried or redelivered unit replaces exactly what it wrote before and never
-counts twice.  Partitions follow write units rather than every logical batch, which keeps
-the number of files proportional to the writes, not to the length of the history.  They differ in how the current state is read:
+several batches) in their own directory ``<batch_col>=<id>`` under the table, and a write
+replaces exactly that directory, so a retried or redelivered unit replaces what it wrote
+before and never counts twice.  Writing a unit's own directory, rather than the table root,
+also leaves alone any cached plan that reads the table: Spark re-plans cached reads of a
+path whenever that path is written.  Directories follow write units rather than every
+logical batch, which keeps the number of files proportional to the writes, not to the
+length of the history.  The tables differ in how the current state is read:
 
 * :class:`IncrementTable` -- rows are count increments; the state of a key is their sum.
 * :class:`LatestTable` -- rows are absolute values (such as running totals emitted by a
   streaming aggregation); the state of a key is the row of its latest batch.
 
-Optional ``partition_by`` columns (text, for example the day) come first in the layout, so a
-reader that needs only some days prunes the rest.
+Optional ``partition_by`` columns (text, for example the day) partition each unit further,
+so a reader that needs only some days prunes the rest.
 """
 
 from __future__ import annotations
@@ -43,13 +46,17 @@ class BatchPartitionedTable:
     def _spark(self, df: DataFrame | None = None) -> SparkSession:
         return df.sparkSession if df is not None else SparkSession.getActiveSession()
 
-    def write_batches(self, rows: DataFrame) -> None:
-        """Store ``rows``, replacing the stored rows of every batch id present in them."""
-        # Rows keep the partitioning they arrive with (scan splits or an aggregation's
-        # shuffle), so a write unit is written by many tasks and costs no extra shuffle.
-        (rows.withColumn(self.batch_col, F.col(self.batch_col).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by, self.batch_col).parquet(self.data_path))
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as write unit ``batch_id``, replacing whatever that unit held.
+
+        Rows keep the partitioning they arrive with (scan splits or an aggregation's
+        shuffle), so a unit is written by many tasks and costs no extra shuffle.
+        """
+        rows = rows.drop(self.batch_col)
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.data_path}/{self.batch_col}={int(batch_id)}")
 
     def _stored_schema(self, spark: SparkSession) -> StructType | None:
         if self.schema is None:
@@ -119,7 +126,7 @@ class IncrementTable(BatchPartitionedTable):
             load = fresh.agg(F.min(id_col)).first()[0]
             if load is None:
                 return
-            self.write_batches(fresh.withColumn(self.batch_col, F.lit(load)))
+            self.write_batch(fresh, load)
             (fresh.select(F.col(id_col).cast("bigint")).distinct()
              .write.mode("append").parquet(self.ledger_path))
         finally:
@@ -137,6 +144,75 @@ class IncrementTable(BatchPartitionedTable):
                 .agg(F.sum(self.value_col).cast("bigint").alias(self.value_col)))
 
 
+    # -- day snapshots -------------------------------------------------------------------
+    # With ``partition_by`` set (for example the day), the sums of a partition value over
+    # all batches below some batch ``upto`` can be folded into a snapshot.  A reader that
+    # needs the state before batch ``b`` takes the latest snapshot with ``upto <= b`` and adds
+    # only the increments from ``upto`` on, so its cost no longer grows with the history of
+    # the partition.  Snapshots are written with dynamic partition overwrite and never
+    # deleted; a retried batch ignores snapshots made at or after its own id.
+
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _snapshots(self, spark: SparkSession) -> DataFrame | None:
+        stored = self._stored_schema(spark)
+        if stored is None:
+            return None
+        fields = [f for f in stored.fields if f.name != self.batch_col and f.name not in self.partition_by]
+        fields += [StructField(c, StringType()) for c in self.partition_by]
+        schema = StructType(fields + [StructField("upto", LongType())])
+        try:
+            return spark.read.schema(schema).parquet(self.snapshot_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+
+    def _snapshot_marks(self, snapshots: DataFrame | None, before: int, values: list) -> dict:
+        """Latest snapshot ``upto`` (<= before) for each requested partition value."""
+        if snapshots is None:
+            return {}
+        part = self.partition_by[0]
+        rows = (snapshots.where(F.col(part).isin(values) & (F.col("upto") <= before))
+                .groupBy(part).agg(F.max("upto").alias("upto")).collect())
+        return {r[0]: r[1] for r in rows}
+
+    def read_totals_before(self, spark: SparkSession, before: int, values: list) -> DataFrame | None:
+        """Per-key sums over batches below ``before``, for the given partition values only."""
+        if not self.partition_by:
+            raise ValueError("snapshots need a partition column")
+        part = self.partition_by[0]
+        increments = self.read_rows(spark, before)
+        if increments is None or not values:
+            return None
+        snapshots = self._snapshots(spark)
+        marks = self._snapshot_marks(snapshots, before, values)
+        since = F.lit(False)
+        for v in values:
+            since = since | ((F.col(part) == v) & (F.col(self.batch_col) >= marks.get(v, -(2 ** 62))))
+        parts = [increments.where(since).select(*self.keys, self.value_col)]
+        if marks:
+            snap = snapshots
+            chosen = F.lit(False)
+            for v, upto in marks.items():
+                chosen = chosen | ((F.col(part) == v) & (F.col("upto") == upto))
+            parts.append(snap.where(chosen).select(*self.keys, self.value_col))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy(*self.keys).agg(F.sum(self.value_col).cast("bigint").alias(self.value_col))
+
+    def write_snapshot(self, spark: SparkSession, upto: int, values: list) -> None:
+        """Fold all batches below ``upto`` of the given partition values into a snapshot."""
+        totals = self.read_totals_before(spark, upto, values)
+        if totals is None:
+            return
+        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(f"{self.snapshot_path}/upto={int(upto)}"))
+
+
 class LatestTable(BatchPartitionedTable):
     """Absolute state: each batch writes current values; a key's state is its latest row."""
 

@@ -31,16 +31,19 @@ def test_increment_table_applies_each_batch_once(spark):
 def test_increment_table_rewrite_replaces_batch(spark):
     table = IncrementTable(new_work_folder(spark, "t-rw"), ["k"], "stream_batch")
     rows = spark.createDataFrame([(0, "a", 1), (1, "a", 2)], "stream_batch long, k string, count long")
-    table.write_batches(rows)
-    table.write_batches(rows.where("stream_batch = 1"))
+    table.write_batch(rows.where("stream_batch = 0"), 0)
+    table.write_batch(rows.where("stream_batch = 1"), 1)
+    table.write_batch(rows.where("stream_batch = 1"), 1)
     assert table.read_totals(spark).collect()[0]["count"] == 3
 
 
 def test_latest_table_keeps_newest_row(spark):
     table = LatestTable(new_work_folder(spark, "t-latest"), ["k"], "b", partition_by=["day"])
-    table.write_batches(spark.createDataFrame(
+    rows = spark.createDataFrame(
         [(0, "x", "2026-03-01", 1), (1, "x", "2026-03-01", 4), (1, "y", "2026-03-02", 2)],
-        "b long, k string, day string, v long"))
+        "b long, k string, day string, v long")
+    for b in (0, 1):
+        table.write_batch(rows.where(f"b = {b}"), b)
     got = sorted((r.k, r.day, r.v) for r in table.read_latest(spark).collect())
     assert got == [("x", "2026-03-01", 4), ("y", "2026-03-02", 2)]
 
@@ -156,3 +159,36 @@ def test_replay_runs_in_order_and_completely(spark):
     q.awaitTermination()
     flat = [d for batch in seen for d in batch]
     assert flat == sorted(flat) and len(seen) >= 5
+
+
+def test_snapshots_give_the_same_totals(spark):
+    table = IncrementTable(new_work_folder(spark, "t-snap"), ["dt", "k"], "b", partition_by=["dt"])
+    rows = [(b, d, k, b + 1) for b in range(6) for d in ("2026-03-01", "2026-03-02") for k in ("x", "y")]
+    df = spark.createDataFrame(rows, "b long, dt string, k string, count long")
+    for b in range(6):
+        table.write_batch(df.where(f"b = {b}"), b)
+
+    def totals(before, days):
+        df = table.read_totals_before(spark, before, days)
+        return sorted(tuple(r) for r in df.collect())
+    plain = {b: totals(b, ["2026-03-01", "2026-03-02"]) for b in range(7)}
+    table.write_snapshot(spark, 3, ["2026-03-01"])
+    table.write_snapshot(spark, 5, ["2026-03-01", "2026-03-02"])
+    for b in range(7):
+        assert totals(b, ["2026-03-01", "2026-03-02"]) == plain[b]
+    assert totals(6, ["2026-03-02"]) == [("2026-03-02", "x", 21), ("2026-03-02", "y", 21)]
+
+
+def test_blacklist_with_snapshots_every_batch_matches_sql(spark):
+    from clickflow.plans import ads
+    from clickflow.sources.tables import read_table
+    from tests.helpers import assert_same_rows, data_dir, duck_rows
+    folder = data_dir("sf0.01")
+    work = new_work_folder(spark, "t-blacklist-snap")
+    job = BlacklistJob(f"{work}/state", threshold=20, snapshot_every=1)
+    replay = stage_replay(read_table(spark, folder, "ad_click_records"), f"{work}/replay",
+                          slice_seconds=2 * 86_400, files_per_trigger=2)
+    job.run(replay.stream(spark), f"{work}/checkpoint")
+    statements = ads.blacklist_sql(threshold=20)
+    assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
+    assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
