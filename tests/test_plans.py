@@ -33,3 +33,12 @@ def test_scans_read_only_needed_columns(spark):
 def test_hot_list_is_broadcast(spark):
     plan = _plan(categories.category_top_sessions(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in plan and "LeftSemi" in plan
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from clickflow.__main__ import JOBS, main
+    assert main(["list"]) == 0 and "hot_categories" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["run", "hot_categories", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
+    assert all(callable(f) for f in JOBS.values())
