@@ -127,6 +127,7 @@ def test_window_word_example(spark):
 
 
 def test_blacklist_batches_are_idempotent(spark):
+    # Made-up clicks of one user on one ad, split over three arrival intervals.
     work = new_work_folder(spark, "t-blacklist")
     base = dt.datetime(2026, 3, 1)
     ts = "1772323200000"

@@ -38,12 +38,14 @@ def test_matches_sql(spark, scale, job, sql):
 
 
 def test_word_split_rule(spark):
+    # Made-up lines with double, leading and trailing blanks, a tab and a carriage return.
     df = spark.createDataFrame([("a  b  ",), (" a",), ("",), ("  ",), ("x\ty\r",)], "value string")
     got = [r.w for r in df.select(split_words("value").alias("w")).collect()]
     assert got == [["a", "", "b"], ["", "a"], [""], [], ["x\ty\r"]]
 
 
 def test_visit_log_validity(spark):
+    # Made-up log lines, some deliberately broken (short, non-numeric page, trailing CR).
     good = "2026-03-01_7_s1_3_2026-03-01 09:00:00_null_-1_-1_4,5_40,50_null_null_2"
     lines = spark.createDataFrame([
         (1, good), (2, good.rsplit("_", 1)[0]), (3, good.replace("_3_", "_x_", 1)),
@@ -57,6 +59,7 @@ def test_visit_log_validity(spark):
 
 
 def test_ad_click_round_trip_and_days(spark):
+    # Made-up topic records, some deliberately malformed.
     rows = [(1, 0, None, "1704124800000 A B 7 9"), (2, 0, None, "1704124800000 A B 7 9  "),
             (3, 0, None, "1704124800000 A  B 7"), (4, 0, None, "2024-01-01T00:00 A B 7 9"),
             (5, 0, None, ""), (6, 0, None, "17 A B 7")]
