@@ -6,8 +6,8 @@ tie on both are interchangeable, so every result below is fully determined.
 A session can be very large (a crawler session may hold a large share of all rows), so no
 step sorts a whole session in one task.  Each session is cut into time buckets (a prefix of
 ``action_time``, by default the minute); the next page is found inside each bucket, and the
-last row of a bucket takes the first page of the session's next bucket.  Because a prefix of
-a text never orders after the text itself, bucket order agrees with row order.
+last row of a bucket takes the first page of the session's next bucket.  Cutting two texts
+to the same prefix length never reverses their order, so bucket order agrees with row order.
 """
 
 from __future__ import annotations
