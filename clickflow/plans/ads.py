@@ -97,11 +97,13 @@ clicks AS (
 
 PARSE_AD_CLICKS_SQL = f"""
 WITH {_PARSE.strip()}
-SELECT record_id, arrival_time, ts_ms, event_time, dt, area, city, userid, adid FROM clicks"""
+SELECT record_id, timezone('UTC', arrival_time) AS arrival_time, ts_ms, event_time, dt,
+       area, city, userid, adid
+FROM clicks"""
 
 AD_CLICK_REJECTS_SQL = f"""
 WITH {_PARSE.strip()}
-SELECT record_id, arrival_time, value FROM v WHERE NOT ok"""
+SELECT record_id, timezone('UTC', arrival_time) AS arrival_time, value FROM v WHERE NOT ok"""
 
 EPOCH_TO_DAY_SQL = f"""
 WITH {_PARSE.strip()}

@@ -146,11 +146,13 @@ def stream_filtered_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
 # --- Reference statements (DuckDB) -------------------------------------------------------
 
 STREAM_REPLAY_SOURCE_SQL = """
-SELECT record_id, topic_partition, arrival_time, value,
+SELECT record_id, topic_partition, timezone('UTC', arrival_time) AS arrival_time, value,
        epoch_us(arrival_time) // 600000000 AS batch_id
 FROM ad_click_records"""
 
-STREAM_MAP_SQL = "SELECT line_id, arrival_time, value || value AS doubled FROM number_lines"
+STREAM_MAP_SQL = """
+SELECT line_id, timezone('UTC', arrival_time) AS arrival_time, value || value AS doubled
+FROM number_lines"""
 
 _WORDS = """
 SELECT arrival_time,
