@@ -6,7 +6,7 @@ increasing modification times, and a file stream reads the feed in exactly that
 Each trigger takes at most ``files_per_trigger`` files, so a replay runs as a sequence of
 micro-batches; ``trigger(availableNow=True)`` stops the query when the table is exhausted.
 
-Nothing passes through the driver but the list of slice numbers.
+Nothing passes through the Spark driver but the list of slice numbers.
 """
 
 from __future__ import annotations
