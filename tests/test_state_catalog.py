@@ -193,3 +193,12 @@ def test_blacklist_with_snapshots_every_batch_matches_sql(spark):
     statements = ads.blacklist_sql(threshold=20)
     assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
     assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
+
+
+def test_apply_rerun_after_a_crash_before_the_ledger(spark):
+    table = IncrementTable(new_work_folder(spark, "t-crash"), ["k"], "load")
+    inc = spark.createDataFrame([(4, "a", 2), (5, "a", 3)], "batch_id long, k string, count long")
+    table.write_batch(inc, 4)  # the data of a load written, its ledger entry lost
+    table.apply(inc)
+    table.apply(inc)
+    assert table.read_totals(spark).first()["count"] == 5
