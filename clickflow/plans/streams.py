@@ -55,7 +55,7 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     table = LatestTable(f"{work}/state", ["word"], "stream_batch")
     jobs.upsert_latest(jobs.running_word_counts(replay.stream(spark)), table,
                        f"{work}/checkpoint", output_mode="complete")
-    return table.read_latest(spark).select("word", "count")
+    return table.read_latest(spark, complete=True).select("word", "count")
 
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,10 +216,20 @@ class IncrementTable(BatchPartitionedTable):
 class LatestTable(BatchPartitionedTable):
     """Absolute state: each batch writes current values; a key's state is its latest row."""
 
-    def read_latest(self, spark: SparkSession | None = None) -> DataFrame:
+    def read_latest(self, spark: SparkSession | None = None, complete: bool = False) -> DataFrame:
+        """One row per key with the values of its latest batch.
+
+        With ``complete=True`` every batch wrote the whole state (a ``complete``-mode
+        aggregation), so only the newest batch directory is read; otherwise each key's newest
+        row is picked across all batches.
+        """
+        spark = spark or self._spark()
         rows = self.read_rows(spark)
         if rows is None:
             raise ValueError(f"no rows stored under {self.path}")
         values = [c for c in rows.columns if c not in self.keys and c != self.batch_col]
+        if complete:
+            last = rows.agg(F.max(self.batch_col)).first()[0]
+            return rows.where(F.col(self.batch_col) == last).select(*self.keys, *values)
         latest = F.max_by(F.struct(*values), F.col(self.batch_col)).alias("_v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[f"_v.{c}" for c in values])
