@@ -38,31 +38,38 @@ def _start(stream: DataFrame, checkpoint: str, output_mode: str,
     return writer.start()
 
 
-def to_file_sink(stream: DataFrame, sink_path: str, checkpoint: str, wait: bool = True):
-    """Append a stream to Parquet files (exactly once through the sink's metadata log)."""
-    q = _start(stream, checkpoint, "append", sink_path=sink_path)
+def to_file_sink(stream: DataFrame, sink_path: str, checkpoint: str, wait: bool = True,
+                 processing_time: str | None = None):
+    """Append a stream to Parquet files (exactly once through the sink's metadata log).
+
+    By default the query processes what is available and stops; ``processing_time`` (for
+    example ``"3 seconds"``) keeps it running on a fixed trigger interval instead.
+    """
+    q = _start(stream, checkpoint, "append", sink_path=sink_path, processing_time=processing_time)
     if wait:
         run_to_end(q)
     return q
 
 
 def upsert_latest(stream: DataFrame, table: LatestTable, checkpoint: str,
-                  output_mode: str = "update", wait: bool = True):
+                  output_mode: str = "update", wait: bool = True,
+                  processing_time: str | None = None):
     """Write each batch's updated rows of a streaming aggregation into ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
-    q = _start(stream, checkpoint, output_mode, handler=handle)
+    q = _start(stream, checkpoint, output_mode, handler=handle, processing_time=processing_time)
     if wait:
         run_to_end(q)
     return q
 
 
 def add_increments(stream: DataFrame, table: IncrementTable,
-                   per_batch: Callable[[DataFrame], DataFrame], checkpoint: str, wait: bool = True):
+                   per_batch: Callable[[DataFrame], DataFrame], checkpoint: str, wait: bool = True,
+                   processing_time: str | None = None):
     """Write ``per_batch(batch)`` of every micro-batch as that batch's increments."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(per_batch(batch), batch_id)
-    q = _start(stream, checkpoint, "append", handler=handle)
+    q = _start(stream, checkpoint, "append", handler=handle, processing_time=processing_time)
     if wait:
         run_to_end(q)
     return q
