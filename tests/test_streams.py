@@ -89,3 +89,20 @@ def test_area_city_totals_resume_after_a_stop(spark):
         stage_replay(second, f"{work}/replay", files_per_trigger=2).stream(spark), work)
     assert_same_rows(table.read_latest(spark).select("dt", "area", "city", "adid", "count"),
                      duck_rows(folder, ads.AREA_CITY_AD_COUNTS_SQL))
+
+
+def test_stream_and_batch_publish_the_same_lines(spark):
+    from clickflow.session import new_work_folder
+    from clickflow.sources.ad_clicks import format_ad_clicks, parse_ad_clicks
+    from clickflow.sources.tables import read_table
+    from clickflow.streaming import jobs
+    from clickflow.streaming.replay import stage_replay
+    folder = data_dir("odd")
+    work = new_work_folder(spark, "t-publish-stream")
+    records = read_table(spark, folder, "ad_click_records")
+    replay = stage_replay(records, f"{work}/replay", files_per_trigger=3)
+    jobs.to_file_sink(format_ad_clicks(parse_ad_clicks(replay.stream(spark))), f"{work}/out",
+                      f"{work}/checkpoint")
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = format_ad_clicks(parse_ad_clicks(records))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
