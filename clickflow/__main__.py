@@ -83,7 +83,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None, help="Spark master for a local run")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(len(name) for name in JOBS)
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip()
+            summary = doc.splitlines()[0] if doc else ""
+            print(f"{name:<{width}}  {summary}")
         return 0
     from clickflow.session import build_session
     spark = build_session(args.master) if args.master else build_session()
