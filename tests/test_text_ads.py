@@ -107,3 +107,14 @@ def test_publish_round_trip_on_stored_topic(spark):
     fields = ["record_id", "ts_ms", "area", "city", "userid", "adid"]
     assert reparsed.select(fields).exceptAll(clicks.select(fields)).count() == 0
     assert clicks.select(fields).exceptAll(reparsed.select(fields)).count() == 0
+
+
+def test_strict_integer_lines(spark):
+    from clickflow.streaming.jobs import strict_integer
+    # Made-up number lines, most of them junk on purpose.
+    values = ["12", "+7", "-3", "", " 7", "7 ", "7.0", "1e3", "0x1F", "NaN", "٣",
+              "99999999999999999999", "-9223372036854775808"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = [r.n for r in df.select(strict_integer(F.col("value")).alias("n")).collect()]
+    assert got == [12, 7, -3, None, None, None, None, None, None, None, None, None,
+                   -9223372036854775808]
