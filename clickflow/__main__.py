@@ -80,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding the tables (<name>.parquet)")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    run.add_argument("--master", default=None, help="Spark master for a local run")
+    run.add_argument("--master", default=None,
+                     help="Spark master, for example local[8]; by default the one spark-submit sets")
     args = parser.parse_args(argv)
     if args.command == "list":
         width = max(len(name) for name in JOBS)
@@ -90,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:<{width}}  {summary}")
         return 0
     from clickflow.session import build_session
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = JOBS[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

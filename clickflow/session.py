@@ -15,18 +15,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "clickflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "clickflow",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
+    ``master`` and ``shuffle_partitions`` are set only when given, so under spark-submit
+    the cluster's own settings apply.
+
     Adaptive execution re-plans joins and coalesces shuffle partitions at run time, and skew
     handling splits oversized join partitions.  The session time zone is UTC, so text
     renderings of timestamps are stable; the jobs themselves compute days from epoch values
     and do not depend on it.
     """
+    builder = SparkSession.builder
+    if master:
+        # Left unset, the master comes from spark-submit or the cluster's defaults.
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
