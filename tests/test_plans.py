@@ -42,3 +42,13 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     assert main(["run", "hot_categories", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_line_splits_are_evaluated_once(spark):
+    from clickflow.sources import visit_log
+    from clickflow.sources.tables import read_table
+    lines = read_table(spark, data_dir("sf0.001"), "visit_log_lines")
+    plan = _plan(visit_log.valid_visits(visit_log.parse_visit_log(lines)))
+    assert "Generate" in plan
+    # The split (two regexp_replace calls in one expression) appears once, not per field.
+    assert plan.count("regexp_replace") <= 2
