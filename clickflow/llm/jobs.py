@@ -3,16 +3,42 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickflow.llm import decontaminate, language, packing, quality, simhash, topk
+from clickflow.llm import (decontaminate, language, packing, personal_data, quality, repeats,
+                           simhash, topk, url_rules)
 from clickflow.sources.tables import read_table
 
+#: (host, path, verdict): which parts of the crawl to use.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
+REPEAT_WORDS = 35
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 1
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.range(1).select(F.inline(F.array(*(
+        F.struct(*(F.lit(v).alias(n) for v, n in zip(rule, ("host", "path", "verdict")))) for rule in URL_RULES))))
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session setting ``clickflow.surrogates.key``.
+
+    Without one, a random key is drawn and surrogates differ from run to run.
+    """
+    return spark.conf.get("clickflow.surrogates.key", None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their personal data replaced by surrogates."""
+    return personal_data.pseudonymise(read_table(spark, folder, "documents"), surrogate_key(spark))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner-product matches of every fiftieth vector among all others."""
     vectors = read_table(spark, folder, "embeddings")
@@ -60,3 +86,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
                                     END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of every document after passages repeated anywhere are cut."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"), REPEAT_WORDS)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
