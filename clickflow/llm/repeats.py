@@ -9,7 +9,9 @@ only where suffixes meet.  The suffixes are split into groups that each fit into
   neighbouring suffixes mostly share their key, so they travel as one piece of text.
 * Keys that occur once are counted out first: their suffixes meet no others.
 * A key with more pieces than a task should hold is made longer, up to the whole window.  Then a
-  group is a single node of the tree, and counting its suffixes settles it.
+  group is a single node of the tree.
+* Copies of a piece that meet within a task are settled there, and only one goes on to its
+  group.  So a passage found in very many documents arrives at most once per task.
 
 Within a group the suffixes are sorted, which lays the tree's leaves side by side, and
 neighbours that agree over the whole window hang from a common deep node.
@@ -19,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,11 +35,17 @@ from clickflow.llm.common import keep_table
 PART = 8
 #: Pieces that one group may hold before its key is made longer.
 GROUP_PIECES = 5_000
-#: Words kept per task with their hashes; the cache starts anew when it is full.
-CACHED_WORDS = 1_000_000
+#: Pieces that a task remembers to settle copies; the memory starts anew when it is full.
+REMEMBERED_PIECES = 1_000_000
 #: Largest filter over the repeated keys: 2**30 bits are 128 MB.  It only saves work.
 MOST_FILTER_BITS = 30
 _PLACE = np.uint64((1 << 28) - 1)
+_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+#: Bytes that are hashed together, give or take a word.
+_CHUNK = 1 << 20
+_BASE = 0x9E3779B97F4A7C15
+#: A fixed 64-bit number for each byte value.
+_BYTE_NUMBERS = np.cumprod(np.full(256, 0xD1342543DE82EF95, np.uint64)) ^ (np.arange(256, dtype=np.uint64) << np.uint64(32))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -43,20 +53,35 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-class WordHashes:
-    """64-bit hashes of words, each computed once."""
+@cache
+def _powers(log2_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64."""
+    size, inverse = 1 << log2_size, pow(_BASE, -1, 1 << 64)
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)])) for base in (_BASE, inverse))
 
-    def __init__(self):
-        self.known: dict[bytes, int] = {}
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        from xxhash import xxh64_intdigest
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``, computed over all its bytes at once.
 
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, set(words)
-        self.known.update((w, xxh64_intdigest(w)) for w in new)
-        return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+    Running sums of the bytes' numbers, weighted by place, give each word's polynomial as a
+    difference, which the inverse power moves to place 0.
+    """
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    found, at = [np.zeros(0, np.uint64)], 0
+    while at < len(raw):
+        end = at + _CHUNK
+        if end < len(raw):  # up to the next blank
+            blank = _SPACE[raw[end:]]
+            end = end + int(blank.argmax()) if blank.any() else len(raw)
+        part = raw[at:end]
+        at = end
+        edges = np.flatnonzero(np.diff(_SPACE[part], prepend=True, append=True))
+        powers, inverse = _powers(max(12, len(part).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_NUMBERS[part] * powers[:len(part)], out=sums[1:])
+        found.append((sums[edges[1::2]] - sums[edges[::2]]) * inverse[edges[::2]])
+    hashes = np.concatenate(found)
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def suffix_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,10 +125,9 @@ class RepeatedKeys:
 def find_repeated_keys(texts: DataFrame, window: int) -> RepeatedKeys:
     """Count the key of every run of suffixes over all ``texts`` (text)."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                found = [suffix_runs(hashes(words_of(t.as_py())), window)[2] for t in batch.column(0).slice(at, 1000)]
+                found = [suffix_runs(word_hashes(t.as_py()), window)[2] for t in batch.column(0).slice(at, 1000)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found), pa.int64())], ["key"])
 
     counted = texts.select("text").mapInArrow(keys, "key long").groupBy("key").count().where("count > 1")
@@ -127,99 +151,124 @@ def find_repeated_keys(texts: DataFrame, window: int) -> RepeatedKeys:
     return RepeatedKeys(bits, log2_bits, np.array(sorted(crowded), np.int64))
 
 
-def cut_pieces(texts: DataFrame, window: int, repeated: RepeatedKeys) -> DataFrame:
-    """The suffixes that may meet others, as pieces of text under their key.
+#: key groups pieces; words holds four bytes for each word that a piece's suffixes need.
+PIECE = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+                   ("words", pa.binary())])
+PASSAGE = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
-    Returns doc, start (word), key and words: four bytes for each word that the piece's suffixes
-    need.  Under a crowded key every suffix is a piece of its own; its key is made from the
-    whole window and words is null.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(repeated)
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("key", pa.int64()), ("words", pa.binary())])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_digest
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-        hashes, repeated = WordHashes(), shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    own = hashes(words_of(text))
-                    first, end, keys = suffix_runs(own, window)
-                    chosen = repeated.select(keys)
-                    if not chosen.any():
-                        continue
-                    crowded = np.isin(keys[chosen], repeated.crowded)
-                    short, whole = (own >> np.uint64(32)).astype(">u4").tobytes(), own.tobytes()
-                    for a, b, key, many in zip(first[chosen].tolist(), end[chosen].tolist(), keys[chosen].tolist(), crowded.tolist()):
-                        if many:
-                            rows += [(doc, i, int.from_bytes(xxh64_digest(whole[8 * i:8 * (i + window)]), "big", signed=True), None)
-                                     for i in range(a, b)]
-                        else:
-                            rows.append((doc, a, key, short[4 * a:4 * (b - 1 + window)]))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    return texts.select("doc", "text").mapInArrow(cut, "doc long, start int, key long, words binary")
-
-
-def deep_nodes(pieces: list[tuple[int, int, bytes]], window: int) -> list[tuple[int, int, int]]:
-    """(doc, start, end) of the repeated passages among the suffixes of one group.
-
-    ``pieces`` are (doc, start, words).  Passages are given in words, neighbouring ones joined.
+
+class PieceCutter:
+    """Cuts texts into pieces of suffixes that may meet others, and settles the copies it sees."""
+
+    def __init__(self, repeated: RepeatedKeys, window: int):
+        self.repeated, self.window = repeated, window
+        self.seen: dict[int, tuple | None] = {}
+
+    def pieces(self, text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
+        """(key, start, stop, content hash, words) of each piece; start and stop count words.
+
+        Under a crowded key every suffix is a piece of its own, its key comes from the whole
+        window, and no words are needed.
+        """
+        from xxhash import xxh64_intdigest
+
+        own = word_hashes(text)
+        first, end, keys = suffix_runs(own, self.window)
+        chosen = self.repeated.select(keys)
+        if not chosen.any():
+            return
+        crowded = np.isin(keys[chosen], self.repeated.crowded)
+        short, whole = (own >> np.uint64(32)).astype(">u4").tobytes(), own.tobytes()
+        for a, b, key, many in zip(first[chosen].tolist(), end[chosen].tolist(), keys[chosen].tolist(), crowded.tolist()):
+            if many:
+                for i in range(a, b):
+                    content = xxh64_intdigest(whole[8 * i:8 * (i + self.window)])
+                    yield content - (1 << 63), i, i + self.window, content, b""
+            else:
+                stop = b - 1 + self.window
+                yield key, a, stop, xxh64_intdigest(whole[8 * a:8 * stop]), short[4 * a:4 * stop]
+
+    def cut(self, doc: int, text: str | None) -> Iterator[tuple]:
+        """Rows of PIECE; those with words null are settled passages."""
+        for key, start, stop, content, words in self.pieces(text):
+            if content in self.seen:
+                if earlier := self.seen[content]:
+                    yield earlier
+                    self.seen[content] = None
+                yield doc, doc, start, stop, None
+                continue
+            if len(self.seen) >= REMEMBERED_PIECES:
+                self.seen = {}
+            self.seen[content] = (doc, doc, start, stop, None)
+            yield key, doc, start, stop, words
+
+
+def deep_nodes(pieces: list[tuple[int, int, int, bytes]], window: int) -> list[tuple[int, int, int]]:
+    """(doc, start, stop) of the repeated passages among the suffixes of one group.
+
+    ``pieces`` are (doc, start, stop, words).  Places count words; neighbouring passages are joined.
     """
     if len(pieces) < 2:
         return []
+    if len({words for *_, words in pieces}) == 1:  # copies of one piece: all suffixes meet
+        return [piece[:3] for piece in pieces]
     size = 4 * window
-    if len({words for _, _, words in pieces}) == 1:  # copies of one piece: all suffixes meet
-        return [(doc, start, start + len(words) // 4) for doc, start, words in pieces]
-    leaves = sorted((words[at:at + size], i, at // 4) for i, (_, _, words) in enumerate(pieces)
+    leaves = sorted((words[at:at + size], i, at // 4) for i, (*_, words) in enumerate(pieces)
                     for at in range(0, len(words) - size + 1, 4))
     met: dict[int, list[int]] = {}
-    for n, (prefix, i, at) in enumerate(leaves):
-        if (n and leaves[n - 1][0] == prefix) or (n + 1 < len(leaves) and leaves[n + 1][0] == prefix):
+    for (prefix, i, at), (following, j, to) in pairwise(leaves):
+        if prefix == following:
             met.setdefault(i, []).append(at)
+            met.setdefault(j, []).append(to)
     found = []
     for i, places in met.items():
-        doc, start, _ = pieces[i]
-        places.sort()
-        first = last = places[0]
-        for at in places[1:]:
-            if at > last + 1:
-                found.append((doc, start + first, start + last + window))
-                first = at
-            last = at
-        found.append((doc, start + first, start + last + window))
+        doc, start, *_ = pieces[i]
+        places = np.unique(places)
+        breaks = np.flatnonzero(np.diff(places) > 1)
+        for first, last in zip(places[np.append(0, breaks + 1)].tolist(), places[np.append(breaks, -1)].tolist()):
+            found.append((doc, start + first, start + last + window))
     return found
 
 
 def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
-    """(doc, start, stop) in words of all passages of ``texts`` (doc, text) that a repeat covers."""
-    pieces = keep_table(texts.sparkSession, cut_pieces(texts, window, find_repeated_keys(texts, window)), "pieces")
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+    """(doc, start, stop) in words of all passages of ``texts`` (doc, text) that a repeat covers.
+
+    Passages may overlap or come more than once.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(find_repeated_keys(texts, window))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = PieceCutter(shared.value, window)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                docs, part = (c.to_pylist() for c in batch.slice(at, 500).columns)
+                if rows := [row for doc, text in zip(docs, part) for row in cutter.cut(doc, text)]:
+                    yield _batch(rows, PIECE)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, group, found = None, [], []
         for batch in batches:
-            for doc, start, key, words in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, doc, start, stop, words in zip(*(c.to_pylist() for c in batch.columns)):
+                if words is None:
+                    found.append((doc, start, stop))
+                    continue
                 if key != current:
                     found += deep_nodes(group, window)
                     current, group = key, []
-                    if len(found) > 50_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
-                        found = []
-                group.append((doc, start, words))
+                group.append((doc, start, stop, words))
+                if len(found) > 50_000:
+                    yield _batch(found, PASSAGE)
+                    found = []
         found += deep_nodes(group, window)
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+            yield _batch(found, PASSAGE)
 
-    grown = (pieces.where(F.col("words").isNotNull()).repartition("key").sortWithinPartitions("key")
-             .mapInArrow(grow, "doc long, start int, stop int"))
-    single = pieces.where(F.col("words").isNull()).select("doc", "start", "key")
-    met = single.groupBy("key").count().where("count > 1").select("key")
-    return grown.unionAll(single.join(met, "key").select("doc", "start", (F.col("start") + window).alias("stop")))
+    pieces = texts.select("doc", "text").mapInArrow(cut, "key long, doc long, start int, stop int, words binary")
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(grow, "doc long, start int, stop int")
 
 
 def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
