@@ -80,6 +80,9 @@ class PassageIndex:
     first: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    reach: int
+    span: int
+    dense: int
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], edit_share: float) -> "PassageIndex":
@@ -94,8 +97,22 @@ class PassageIndex:
         grams, first = np.unique(every[order], return_index=True)
         flags = np.zeros(1 << 22, bool)
         flags[grams >> np.uint32(10)] = True
-        return cls([i for i, _ in items], [c for _, c in items], budgets, length - Q + 1 - Q * budgets, flags,
-                   grams, np.append(first, len(every)), owner[order], place[order])
+        needed = length - Q + 1 - Q * budgets
+        # Cut a copy into stretches as long as the shortest copy: one of them has its share of
+        # the grams, so a text without any stretch as dense as that holds no copy.
+        copy = length + budgets
+        span = int(copy.min(initial=1 << 40))
+        dense = int((-(-needed // -(-copy // span))).min(initial=1 << 40))
+        return cls([i for i, _ in items], [c for _, c in items], budgets, needed, flags, grams,
+                   np.append(first, len(every)), owner[order], place[order], int(copy.max(initial=0)), span, dense)
+
+    def near_dense_stretches(self, at: np.ndarray) -> np.ndarray:
+        """Which of the sorted places ``at`` lie within a copy's length of a dense stretch."""
+        start = np.flatnonzero(at[self.dense - 1:] - at[:len(at) - self.dense + 1] < self.span) if len(at) >= self.dense else at[:0]
+        change = np.zeros(len(at) + 1, np.int64)
+        np.add.at(change, np.searchsorted(at, at[start] - self.reach), 1)
+        np.add.at(change, np.searchsorted(at, at[start] + self.span + self.reach), -1)
+        return np.cumsum(change[:-1]) > 0
 
     def shared_grams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(passage, diagonal) of every q-gram that the text shares with a passage."""
@@ -104,6 +121,8 @@ class PassageIndex:
         found = np.searchsorted(self.grams, hashes[at])
         real = self.grams[np.minimum(found, len(self.grams) - 1)] == hashes[at]
         at, found = at[real], found[real]
+        near = self.near_dense_stretches(at)
+        at, found = at[near], found[near]
         n = self.first[found + 1] - self.first[found]
         entry = np.repeat(self.first[found] - np.cumsum(n) + n, n) + np.arange(n.sum())
         return self.owner[entry], np.repeat(at, n) - self.place[entry]
@@ -116,8 +135,8 @@ class PassageIndex:
         owner, diagonal = self.shared_grams(codes)
         if not len(owner):
             return []
-        reach = int(max(len(p) for p in self.passages))
-        per_owner = (len(codes) + reach) // 1 + 2
+        reach = self.reach
+        per_owner = len(codes) + reach + 2
         cell = (diagonal + reach) // (self.budgets[owner] + 1)
         cells, n = np.unique(owner * per_owner + cell, return_counts=True)
         joined = n.copy()  # a band is a cell and the next one, so that bands overlap by half

@@ -8,15 +8,17 @@ equal length form a bucket; a batch taken from one bucket has one shape.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
-#: Words kept per task with their token ids; the cache starts anew when it is full.
-CACHED_WORDS = 400_000
+#: Words that a Python worker keeps with their token ids; later ones are encoded each time.
+CACHED_WORDS = 1_200_000
 
 
 def piece_lengths(n_tokens: int, max_length: int) -> list[int]:
@@ -26,33 +28,33 @@ def piece_lengths(n_tokens: int, max_length: int) -> list[int]:
     return [max_length] * full + bits
 
 
-class WordTokenizer:
-    """Token ids of whole texts, as little-endian unsigned 32-bit integers.
+class WordTokenizer(dict):
+    """Token ids of whole texts, as unsigned 32-bit integers.
 
     For a tokenizer that never joins characters across a blank or a line feed, a text's ids
-    are those of its blank-separated words in order.  Each distinct word is encoded once.
+    are those of its blank-separated words in order.  The dictionary holds the ids of the words
+    seen so far.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
 
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words = {"": b""}
-            new = list(set().union(*split).difference(self.words))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.words[word] = np.array(code.ids, "<u4").tobytes()
-        known = self.words
-        return [b"".join([known[w] for w in words]) for words in split]
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(definition)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, max_length: int = 2048) -> DataFrame:
@@ -71,19 +73,18 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, max_length
     if max_length & (max_length - 1) or not 0 < max_length < 1 << 16:
         raise ValueError("max_length must be a power of two below 65,536")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = end_id.to_bytes(4, "little")
+    end = array("I", [end_id]).tobytes()
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
-                    ids += end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = tokenizer.encode(text or "") + end
                     start = 0
                     for length in piece_lengths(len(ids) // 4, max_length):
                         rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))

@@ -29,8 +29,9 @@ def test_word_cache_gives_the_tokenizers_own_ids(definition):
              "İ", "中", "\U0001F600", "<|endoftext|>", "<|end", "oftext|>", "...", "\x00", "Σ"]
     rng = random.Random(3)
     texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(3000)]
-    ours = WordTokenizer(definition).encode(texts)
-    for text, ids in zip(texts, ours):
+    ours = WordTokenizer(definition)
+    for text in texts:
+        ids = ours.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
