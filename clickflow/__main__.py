@@ -63,6 +63,7 @@ JOBS = {
     "stream_window_sum": streams.stream_window_sum,
     "stream_window_ad_counts": streams.stream_window_ad_counts,
     "stream_area_city_ad_counts": streams.stream_area_city_ad_counts,
+    "area_daily_ad_top3": streams.area_daily_ad_top3,
     "stream_area_city_ad_deltas": streams.stream_area_city_ad_deltas,
     "stream_ad_blacklist": streams.stream_ad_blacklist,
     "stream_user_ad_counts": streams.stream_user_ad_counts,

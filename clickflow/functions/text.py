@@ -24,7 +24,7 @@ def split_dropping_trailing(text, sep: str) -> Column:
     """Pieces of ``text`` cut at ``sep``, trailing empty pieces dropped ('' gives [''])."""
     text = _col(text)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, quoted + "+\\z", "")
+    stripped = F.rtrim(text, F.lit(sep))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -44,7 +44,7 @@ def split_list(text) -> Column:
 
 def strip_trailing(text, sep: str = " ") -> Column:
     """``text`` without trailing occurrences of ``sep``."""
-    return F.regexp_replace(_col(text), re.escape(sep) + "+\\z", "")
+    return F.rtrim(_col(text), F.lit(sep))
 
 
 def with_column_once(df, name: str, expr: Column):

@@ -32,6 +32,16 @@ def area_city_ad_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("dt", "area", "city", "adid").agg(F.count(F.lit(1)).alias("count"))
 
 
+def area_daily_top_ads(totals: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` most-clicked ads per area and day, ties kept, from (dt, area, city, adid, count).
+
+    Output: dt, area, adid, click_count, rank.
+    """
+    per_area = totals.groupBy("dt", "area", "adid").agg(F.sum("count").alias("click_count"))
+    best_first = Window.partitionBy("dt", "area").orderBy(F.desc("click_count"))
+    return per_area.withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= n)
+
+
 def area_city_ad_deltas(clicks: DataFrame, interval_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per-batch increments per (batch_id, dt, area, city, adid)."""
     return (with_batch_id(clicks, interval_seconds)

@@ -30,14 +30,13 @@ def session_page_hops(actions: DataFrame, bucket_chars: int = MINUTE) -> DataFra
 
     Output: session_id, action_time, page_id, next_page_id.
     """
-    rows = _bucketed(actions, bucket_chars)
+    # Rows without a key would be lost in the join below; dropping them here, and marking a
+    # bucket's first row without a row number, leaves both sides of it the same shuffle.
+    rows = _bucketed(actions, bucket_chars).where(F.col("session_id").isNotNull() & F.col("_bucket").isNotNull())
     in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "page_id")
     rows = (rows.withColumn("_next", F.lead("page_id").over(in_bucket))
-            .withColumn("_pos", F.row_number().over(in_bucket)))
-    # One row per bucket: the first page of the session's next bucket.  The first rows come
-    # from the same window pass, so the log is scanned and shuffled once.
-    firsts = rows.where(F.col("_pos") == 1).select("session_id", "_bucket",
-                                                     F.col("page_id").alias("_first"))
+            .withColumn("_is_first", F.lag(F.lit(1)).over(in_bucket).isNull()))
+    firsts = rows.where("_is_first").select("session_id", "_bucket", F.col("page_id").alias("_first"))
     by_bucket = Window.partitionBy("session_id").orderBy("_bucket")
     firsts = firsts.select("session_id", "_bucket",
                            F.lead("_first").over(by_bucket).alias("_next_bucket_first"))
@@ -54,10 +53,11 @@ def session_page_paths(actions: DataFrame, bucket_chars: int = MINUTE) -> DataFr
     """
     chunks = (_bucketed(actions, bucket_chars)
               .groupBy("session_id", "_bucket")
-              .agg(F.array_sort(F.collect_list(F.struct("action_time", "page_id"))).alias("_items")))
+              .agg(F.array_sort(F.collect_list(F.struct("action_time", "page_id"))).alias("_items"))
+              .select("session_id", "_bucket", F.col("_items.page_id").alias("_pages")))
     paths = (chunks.groupBy("session_id")
-             .agg(F.array_sort(F.collect_list(F.struct("_bucket", "_items"))).alias("_chunks")))
-    pages = F.flatten(F.col("_chunks._items")).getField("page_id")
+             .agg(F.array_sort(F.collect_list(F.struct("_bucket", "_pages"))).alias("_chunks")))
+    pages = F.flatten(F.col("_chunks._pages"))
     return (paths.select("session_id", pages.alias("pages"))
             .withColumn("action_count", F.size("pages").cast("bigint")))
 
@@ -100,8 +100,7 @@ def page_funnel_conversion(actions: DataFrame, path: Sequence[int] = (1, 2, 3, 4
     """Conversion of each consecutive step of ``path``: direct hops a->b over visits to a.
 
     Hops come from all pages, not only path pages (the visit 1, 9, 2 has no 1->2 hop); steps
-    that never occur give no row.  The step filter on ``from_page`` reaches below the
-    per-page sum, so only path pages are aggregated past the hop count.
+    that never occur give no row.
     """
     steps = path_steps(list(path))
     return page_transition_rates(actions, bucket_chars).where(_in_steps(steps))

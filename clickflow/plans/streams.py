@@ -1,8 +1,7 @@
 """Streaming jobs run end to end over a replay of the stored tables.
 
-Each job stages its input table for an ordered replay (by arrival time, two days per slice,
-four files per trigger), runs the streaming query until the replay is exhausted, and
-returns the final state or sink contents.  All folders live under the session's shared
+Each job replays its input table in arrival order, two days per trigger, until the table is
+exhausted, and returns the final state or sink contents.  All folders live under the session's shared
 checkpoint folder, one fresh folder per run.
 """
 
@@ -14,29 +13,28 @@ from clickflow.functions.time import interval_index
 from clickflow.operators import words
 from clickflow.operators import ads as ad_ops
 from clickflow.operators.ads import BATCH_SECONDS
+from clickflow.plans.ads import AREA_CITY_AD_COUNTS_SQL
 from clickflow.sources.ad_clicks import parse_ad_clicks
 from clickflow.session import new_work_folder
 from clickflow.sources.tables import read_table
 from clickflow.streaming import ads as ad_streams
 from clickflow.streaming import jobs
-from clickflow.streaming.replay import DAY_SECONDS, Replay, stage_replay
+from clickflow.streaming.replay import DAY_SECONDS, Replay, prepare_replay
 from clickflow.streaming.state import IncrementTable, LatestTable
 
 REPLAY_SLICE_SECONDS = 2 * DAY_SECONDS
-FILES_PER_TRIGGER = 4
 
 
 def _replay(spark: SparkSession, folder: str, table: str, work: str) -> Replay:
-    return stage_replay(read_table(spark, folder, table), f"{work}/replay",
-                        slice_seconds=REPLAY_SLICE_SECONDS, files_per_trigger=FILES_PER_TRIGGER)
+    return prepare_replay(read_table(spark, folder, table), f"{work}/feed", slice_seconds=REPLAY_SLICE_SECONDS)
 
 
 def stream_replay_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad-click record replayed once, tagged with its 10-minute arrival batch."""
     work = new_work_folder(spark, "replay-source")
     replay = _replay(spark, folder, "ad_click_records", work)
-    tagged = replay.stream(spark).withColumn("batch_id", interval_index("arrival_time", BATCH_SECONDS))
-    jobs.to_file_sink(tagged, f"{work}/out", f"{work}/checkpoint")
+    batch_id = interval_index("arrival_time", BATCH_SECONDS)
+    replay.run(lambda records: jobs.to_file_sink(records.withColumn("batch_id", batch_id), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -44,7 +42,7 @@ def stream_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed number line with its text repeated twice."""
     work = new_work_folder(spark, "stream-map")
     replay = _replay(spark, folder, "number_lines", work)
-    jobs.to_file_sink(jobs.doubled_lines(replay.stream(spark)), f"{work}/out", f"{work}/checkpoint")
+    replay.run(lambda lines: jobs.to_file_sink(jobs.doubled_lines(lines), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -53,8 +51,8 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "running-word-count")
     replay = _replay(spark, folder, "word_lines", work)
     table = LatestTable(f"{work}/state", ["word"], "stream_batch")
-    jobs.upsert_latest(jobs.running_word_counts(replay.stream(spark)), table,
-                       f"{work}/checkpoint", output_mode="complete")
+    replay.run(lambda lines: jobs.upsert_latest(jobs.running_word_counts(lines), table, f"{work}/checkpoint",
+                                                output_mode="complete"))
     return table.read_latest(spark, complete=True).select("word", "count")
 
 
@@ -63,8 +61,8 @@ def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "batch-word-count")
     replay = _replay(spark, folder, "word_lines", work)
     table = IncrementTable(f"{work}/state", ["batch_start", "word"], "stream_batch")
-    jobs.add_increments(replay.stream(spark), table,
-                        lambda batch: words.timed_word_count(batch, 3), f"{work}/checkpoint")
+    replay.run(lambda lines: jobs.add_increments(lines, table, lambda batch: words.timed_word_count(batch, 3),
+                                                 f"{work}/checkpoint"))
     return table.read_totals(spark).select("batch_start", "word", "count")
 
 
@@ -73,7 +71,7 @@ def stream_window_word_count(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "window-word-count")
     replay = _replay(spark, folder, "word_lines", work)
     table = LatestTable(f"{work}/state", ["window_start", "window_end", "word"], "stream_batch")
-    jobs.upsert_latest(jobs.sliding_word_counts(replay.stream(spark)), table, f"{work}/checkpoint")
+    replay.run(lambda rows: jobs.upsert_latest(jobs.sliding_word_counts(rows), table, f"{work}/checkpoint"))
     return table.read_latest(spark).select("window_start", "window_end", "word", "count")
 
 
@@ -82,7 +80,7 @@ def stream_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "window-sum")
     replay = _replay(spark, folder, "number_lines", work)
     table = LatestTable(f"{work}/state", ["window_start", "window_end"], "stream_batch")
-    jobs.upsert_latest(jobs.sliding_sums(replay.stream(spark)), table, f"{work}/checkpoint")
+    replay.run(lambda rows: jobs.upsert_latest(jobs.sliding_sums(rows), table, f"{work}/checkpoint"))
     return table.read_latest(spark).select("window_start", "window_end", "total", "n_values")
 
 
@@ -91,7 +89,7 @@ def stream_window_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "window-ad-counts")
     replay = _replay(spark, folder, "ad_click_records", work)
     table = LatestTable(f"{work}/state", ["window_start", "window_end", "adid"], "stream_batch")
-    jobs.upsert_latest(ad_streams.window_ad_counts(replay.stream(spark)), table, f"{work}/checkpoint")
+    replay.run(lambda rows: jobs.upsert_latest(ad_streams.window_ad_counts(rows), table, f"{work}/checkpoint"))
     return table.read_latest(spark).select("window_start", "window_end", "adid", "count")
 
 
@@ -99,8 +97,13 @@ def stream_area_city_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running click totals per day, area, city and ad, upserted after every batch."""
     work = new_work_folder(spark, "area-city-ad-counts")
     replay = _replay(spark, folder, "ad_click_records", work)
-    table, _ = ad_streams.run_area_city_ad_totals(replay.stream(spark), work)
-    return table.read_latest(spark).select("dt", "area", "city", "adid", "count")
+    replay.run(lambda records: ad_streams.run_area_city_ad_totals(records, work))
+    return ad_streams.area_city_ad_table(work).read_latest(spark).select("dt", "area", "city", "adid", "count")
+
+
+def area_daily_ad_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most-clicked ads per area and day, from the totals that the click stream keeps."""
+    return ad_ops.area_daily_top_ads(stream_area_city_ad_counts(spark, folder), n=3)
 
 
 def stream_area_city_ad_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +116,8 @@ def stream_area_city_ad_deltas(spark: SparkSession, folder: str) -> DataFrame:
     replay = _replay(spark, folder, "ad_click_records", work)
     table = IncrementTable(f"{work}/state", ["batch_id", "dt", "area", "city", "adid"],
                            "stream_batch")
-    jobs.add_increments(replay.stream(spark), table,
-                        lambda batch: ad_ops.area_city_ad_deltas(parse_ad_clicks(batch)),
-                        f"{work}/checkpoint")
+    replay.run(lambda records: jobs.add_increments(
+        records, table, lambda batch: ad_ops.area_city_ad_deltas(parse_ad_clicks(batch)), f"{work}/checkpoint"))
     return table.read_totals(spark).select("batch_id", "dt", "area", "city", "adid", "count")
 
 
@@ -124,7 +126,7 @@ def run_blacklist(spark: SparkSession, folder: str, threshold: int = 100) -> ad_
     work = new_work_folder(spark, "ad-blacklist")
     replay = _replay(spark, folder, "ad_click_records", work)
     job = ad_streams.BlacklistJob(f"{work}/state", threshold=threshold)
-    job.run(replay.stream(spark), checkpoint=f"{work}/checkpoint")
+    replay.run(lambda records: job.run(records, checkpoint=f"{work}/checkpoint"))
     return job
 
 
@@ -203,3 +205,10 @@ SELECT make_timestamp(e - 9000000) AS window_start, make_timestamp(e) AS window_
        adid, count(*) AS count
 FROM (SELECT adid, {_windows('us', 9, 6)} AS e FROM ({_CLICKS}))
 GROUP BY ALL"""
+
+AREA_DAILY_AD_TOP3_SQL = f"""
+SELECT * FROM (
+  SELECT dt, area, adid, sum(count)::BIGINT AS click_count,
+         rank() OVER (PARTITION BY dt, area ORDER BY sum(count) DESC)::INTEGER AS rank
+  FROM ({AREA_CITY_AD_COUNTS_SQL}) GROUP BY dt, area, adid)
+WHERE rank <= 3"""

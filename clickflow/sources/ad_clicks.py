@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.numbers import parse_int64
 from clickflow.functions.text import split_dropping_trailing, with_column_once
-from clickflow.functions.time import epoch_ms_to_day
+from clickflow.functions.time import epoch_ms_to_day, storable_ms
 
 FIELDS = ("ts", "area", "city", "userid", "adid")
 
@@ -37,7 +37,8 @@ def parse_ad_clicks(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Valid records as typed clicks, every delivered copy kept.
 
     Output: record_id, arrival_time, ts_ms, event_time, dt, area, city, userid, adid.
-    ``dt`` is the click's calendar day in ``zone``.
+    ``dt`` is the click's calendar day in ``zone``.  Any 64-bit ``ts`` is valid; where it lies
+    outside the years 1 to 9999, event_time and dt are NULL.
     """
     p = F.col("_pieces")
     ts_ms = parse_int64(F.get(p, 0), sign="")
@@ -46,7 +47,7 @@ def parse_ad_clicks(records: DataFrame, zone: str = "UTC") -> DataFrame:
                     F.get(p, 1).alias("area"), F.get(p, 2).alias("city"),
                     F.get(p, 3).alias("userid"), F.get(p, 4).alias("adid"))
             .select("record_id", "arrival_time", "ts_ms",
-                    F.timestamp_millis("ts_ms").alias("event_time"),
+                    F.timestamp_millis(storable_ms("ts_ms")).alias("event_time"),
                     epoch_ms_to_day("ts_ms", zone).alias("dt"),
                     "area", "city", "userid", "adid"))
 

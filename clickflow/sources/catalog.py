@@ -34,6 +34,7 @@ def _quote(text: str) -> str:
 def delimited_options(sep: str = "\t") -> dict[str, str]:
     """Reader options of the warehouse text layout (no header, ``\\N`` is NULL)."""
     return {"sep": sep, "header": "false", "quote": '"', "escape": '"', "nullValue": NULL_TEXT,
+            "lineSep": "\n",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
 
@@ -86,13 +87,16 @@ def register_warehouse(spark: SparkSession, folder: str, database: str | None =
     """Expose the stored visit, product and city tables as catalog tables.
 
     The tables are external Parquet tables over the stored files, created only if absent,
-    in ``database`` (by default one named for the folder).  Returns the database name.
+    in ``database`` (by default one named for the folder).  Tables that exist are refreshed, so
+    files added since their last use are seen.  Returns the database name.
     """
     database = database or folder_database(folder)
     create_database(spark, database)
     for name, (source, schema) in WAREHOUSE_TABLES.items():
         qualified = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(f"{database}.{name}"):
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
                       f"LOCATION {_quote(table_path(folder, source))}")

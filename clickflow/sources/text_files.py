@@ -20,7 +20,9 @@ def _field(c, sep: str, null_text: str):
     text = F.col(c).cast("string")
     needs_quotes = (text == "") | text.contains('"') | text.contains(sep) | text.rlike("[\\r\\n]")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(text)
+    lost = text.contains("\n") | (text == null_text)
+    error = F.raise_error(F.lit(f"column {c} holds a line feed or the NULL mark {null_text}, which delimited text cannot keep"))
+    return F.when(lost, error.cast("string")).when(text.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(text)
 
 
 def format_delimited(df: DataFrame, sep: str = "\t", null_text: str = NULL_TEXT) -> DataFrame:
@@ -28,7 +30,8 @@ def format_delimited(df: DataFrame, sep: str = "\t", null_text: str = NULL_TEXT)
 
     NULL becomes ``null_text``; a field is wrapped in double quotes (inner quotes doubled)
     only when it is empty or holds a quote, the separator or a line break, so an empty
-    string and NULL stay distinct and blanks are kept as they are.
+    string and NULL stay distinct and blanks are kept as they are.  Text that the layout cannot
+    keep (a line feed, or exactly ``null_text``) fails the write and names the column.
     """
     return df.select(F.concat_ws(sep, *[_field(c, sep, null_text) for c in df.columns]).alias("value"))
 

@@ -19,7 +19,8 @@ micro-batch the logical batches (arrival intervals, default 10 minutes) are proc
 interval order with set operations: a user's ban interval is the first interval whose
 running count for some (dt, adid) reaches the threshold, and their clicks from later
 intervals are dropped.  The result is the same however intervals are grouped into
-micro-batches, as long as the stream delivers them in arrival order.
+micro-batches, as long as the stream delivers them in arrival order; a batch with intervals
+older than those already counted fails instead of giving wrong bans.
 """
 
 from __future__ import annotations
@@ -40,11 +41,18 @@ COUNT_SCHEMA = StructType([StructField("userid", StringType()), StructField("adi
                            StructField("count", LongType()), StructField("dt", StringType())])
 KEPT_SCHEMA = StructType([StructField(n, LongType() if n in ("record_id", "batch_id") else StringType())
                           for n in ("record_id", "batch_id", "dt", "area", "city", "userid", "adid")])
+PROGRESS_SCHEMA = StructType([StructField("last_interval", LongType())])
 REJECT_SCHEMA = StructType([StructField("record_id", LongType()),
                             StructField("arrival_time", TimestampType()),
                             StructField("value", StringType())])
 
 
+def _same_keys():
+    """Join condition between KEYS and their underscored names; a day may be NULL."""
+    return (F.col("dt").eqNullSafe(F.col("_dt")) & (F.col("userid") == F.col("_userid"))
+            & (F.col("adid") == F.col("_adid")))
+
+
 class BlacklistJob:
     """The click-fraud blacklist over a stream of raw ad-click records."""
 
@@ -64,6 +72,7 @@ class BlacklistJob:
                                            schema=KEPT_SCHEMA)
         self.rejects = BatchPartitionedTable(f"{self.folder}/rejects", [], SPARK_BATCH,
                                               schema=REJECT_SCHEMA)
+        self.progress = BatchPartitionedTable(f"{self.folder}/progress", [], SPARK_BATCH, schema=PROGRESS_SCHEMA)
 
     # -- state readers ------------------------------------------------------------------
     def banned(self, spark: SparkSession, before: int | None = None) -> DataFrame:
@@ -78,11 +87,23 @@ class BlacklistJob:
     def filtered_clicks(self, spark: SparkSession) -> DataFrame:
         return self.kept.read_rows(spark).drop(SPARK_BATCH)
 
+    def _check_order(self, records: DataFrame, batch_id: int) -> None:
+        """Fail if ``records`` hold older intervals than earlier batches; note how far they go."""
+        first, last = with_batch_id(records, self.interval_seconds).agg(F.min("batch_id"), F.max("batch_id")).first()
+        before = self.progress.read_rows(records.sparkSession, before=batch_id)
+        done = before and before.agg(F.max("last_interval")).first()[0]
+        if first is not None and done is not None and first < done:
+            raise ValueError(f"batch {batch_id} holds arrival interval {first}, but interval {done} was already "
+                             "counted; the blacklist needs its records in arrival order")
+        self.progress.write_batch(records.sparkSession.createDataFrame([(last,)], PROGRESS_SCHEMA), batch_id)
+
     # -- one micro-batch ------------------------------------------------------------------
     def process(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         records = records.persist()
+        held = [records]
         try:
+            self._check_order(records, batch_id)
             self.rejects.write_batch(ad_click_rejects(records), batch_id)
             clicks = with_batch_id(parse_ad_clicks(records, self.zone), self.interval_seconds)
             prior_bans = self.banned(spark, before=batch_id)
@@ -90,6 +111,7 @@ class BlacklistJob:
             # Clicks of users banned in an earlier interval are dropped.
             clicks = clicks.join(pb, (F.col("userid") == F.col("_uid"))
                                  & (F.col("_ban") < F.col("batch_id")), "left_anti").persist()
+            held.append(clicks)
             per_interval = (clicks.groupBy(*KEYS, "batch_id")
                             .agg(F.count(F.lit(1)).alias("n")))
             # Read once: writing the state tables below invalidates cached plans over them.
@@ -98,15 +120,17 @@ class BlacklistJob:
             running = (F.coalesce(F.col("prior"), F.lit(0))
                        + F.sum("n").over(Window.partitionBy(*KEYS).orderBy("batch_id")
                                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            reached = (per_interval.join(prior, KEYS, "left")
+            reached = (per_interval.join(prior, _same_keys(), "left")
                        .withColumn("running", running)
                        .where(F.col("running") >= self.threshold))
             new_bans = (reached.groupBy("userid").agg(F.min("batch_id").alias("ban_batch"))
                         .join(prior_bans.select("userid"), "userid", "left_anti")).persist()
+            held.append(new_bans)
             nb = new_bans.select(F.col("userid").alias("_uid"), F.col("ban_batch").alias("_ban"))
             # Clicks after a user's ban interval within this micro-batch are dropped too.
             kept = clicks.join(nb, (F.col("userid") == F.col("_uid"))
                                & (F.col("_ban") < F.col("batch_id")), "left_anti").persist()
+            held.append(kept)
             self.kept.write_batch(kept.select("record_id", "batch_id", "dt", "area", "city",
                                               "userid", "adid"), batch_id)
             self.counts.write_batch(kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")),
@@ -114,10 +138,9 @@ class BlacklistJob:
             self.bans.write_batch(new_bans, batch_id)
             if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
                 self.counts.write_snapshot(spark, batch_id + 1, days)
-            for df in (kept, new_bans, clicks):
-                df.unpersist()
         finally:
-            records.unpersist()
+            for df in reversed(held):
+                df.unpersist()
 
     @staticmethod
     def _days(per_interval: DataFrame) -> list[str]:
@@ -128,9 +151,9 @@ class BlacklistJob:
                       days: list[str]) -> DataFrame:
         totals = self.counts.read_totals_before(spark, batch_id, days)
         if totals is None:
-            return spark.createDataFrame([], "dt string, userid string, adid string, prior bigint")
-        return (totals.join(per_interval.select(*KEYS).distinct(), KEYS, "left_semi")
-                .withColumnRenamed("count", "prior"))
+            return spark.createDataFrame([], "_dt string, _userid string, _adid string, prior bigint")
+        totals = totals.select(*(F.col(k).alias(f"_{k}") for k in KEYS), F.col("count").alias("prior"))
+        return totals.join(per_interval.select(*KEYS).distinct(), _same_keys(), "left_semi")
 
     def run(self, records: DataFrame, checkpoint: str | None = None, wait: bool = True):
         """Start the job on a stream of raw records (record_id, arrival_time, value, ...)."""
@@ -147,11 +170,15 @@ def area_city_ad_totals(records: DataFrame, zone: str = "UTC") -> DataFrame:
             .groupBy("dt", "area", "city", "adid").agg(F.count(F.lit(1)).alias("count")))
 
 
+def area_city_ad_table(folder: str) -> LatestTable:
+    """The state table that :func:`run_area_city_ad_totals` keeps under ``folder``."""
+    return LatestTable(f"{folder}/area_city_ad_count", ["dt", "area", "city", "adid"], SPARK_BATCH, partition_by=["dt"])
+
+
 def run_area_city_ad_totals(records: DataFrame, folder: str, zone: str = "UTC",
                             wait: bool = True) -> tuple[LatestTable, object]:
     """Upsert absolute running totals into a day-partitioned state table after every batch."""
-    table = LatestTable(f"{folder}/area_city_ad_count", ["dt", "area", "city", "adid"],
-                        SPARK_BATCH, partition_by=["dt"])
+    table = area_city_ad_table(folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)

@@ -1,63 +1,59 @@
-"""Replay a stored table as a stream, in arrival order, one prepared slice after another.
+"""Replay a stored table as a stream, in arrival order, one slice after another.
 
-The table is first laid out once by arrival slice (a fixed span of arrival time).  The
-slices are then appended one after another to a feed folder, so their files carry
-increasing modification times, and a file stream reads the feed in exactly that order.
-Each trigger takes at most ``files_per_trigger`` files, so a replay runs as a sequence of
-micro-batches; ``trigger(availableNow=True)`` stops the query when the table is exhausted.
+A slice is a fixed span of arrival time.  The slices are appended to a feed folder one at a
+time, and the streaming query runs to the end of the feed, from its own checkpoint, before the
+next one is added.  So each trigger delivers one whole slice, however many files hold it, and
+no row ever overtakes an earlier slice.
 
 Nothing passes through the Spark driver but the list of slice numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickflow.functions.time import interval_index
 
 DAY_SECONDS = 86_400
+T = TypeVar("T")
 
 
 @dataclass
 class Replay:
-    """A staged replay: the feed folder, the schema of its rows, and how many slices it has."""
+    """A table to be replayed, the feed folder, and the numbers of its slices in order."""
 
+    rows: DataFrame
     feed_path: str
-    schema: StructType
+    time_col: str
+    slice_seconds: int
     slices: list[int]
-    files_per_trigger: int = 1
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The feed as a stream, oldest slice first."""
-        return (spark.readStream.schema(self.schema)
-                .option("maxFilesPerTrigger", str(self.files_per_trigger))
-                .parquet(self.feed_path))
-
-
-def stage_replay(df: DataFrame, folder: str, time_col: str = "arrival_time",
-                 slice_seconds: int = DAY_SECONDS, files_per_trigger: int = 1,
-                 files_per_slice: int | None = None) -> Replay:
-    """Lay ``df`` out under ``folder`` for an ordered replay by ``time_col``.
-
-    ``files_per_slice`` caps the files written per slice (by default Spark's own split).
-    """
-    spark = df.sparkSession
-    staged, feed = f"{folder}/staged", f"{folder}/feed"
-    (df.withColumn("_slice", interval_index(time_col, slice_seconds))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("_slice").parquet(staged))
-    laid_out = spark.read.parquet(staged)
-    slices = sorted(r[0] for r in laid_out.select("_slice").distinct().collect())
-    for s in slices:
-        part = laid_out.where(F.col("_slice") == s).drop("_slice")
-        if files_per_slice:
-            part = part.coalesce(files_per_slice)
-        part.write.mode("append").parquet(feed)
-    return Replay(feed, df.schema, slices, files_per_trigger)
+
+    def run(self, job: Callable[[DataFrame], T]) -> T | None:
+        """Feed slice after slice to ``job`` and return its last result.
+
+        ``job`` gets the feed as a stream, must run it to its end (``availableNow``) and must
+        use the same checkpoint every time.
+        """
+        spark, result = self.rows.sparkSession, None
+        for number in self.slices:
+            start, end = (F.timestamp_micros(F.lit(n * self.slice_seconds * 1_000_000)) for n in (number, number + 1))
+            arrived = F.col(self.time_col)
+            self.rows.where((arrived >= start) & (arrived < end)).write.mode("append").parquet(self.feed_path)
+            result = job(spark.readStream.schema(self.rows.schema).parquet(self.feed_path))
+        return result
+
+
+def prepare_replay(rows: DataFrame, feed_path: str, time_col: str = "arrival_time",
+                   slice_seconds: int = DAY_SECONDS) -> Replay:
+    """Plan an ordered replay of ``rows`` by ``time_col``; rows without a time are not delivered."""
+    number = interval_index(time_col, slice_seconds).alias("slice")
+    slices = sorted(r.slice for r in rows.where(F.col(time_col).isNotNull()).select(number).distinct().collect())
+    return Replay(rows, feed_path, time_col, slice_seconds, slices)
 
 
 def run_to_end(query) -> None:

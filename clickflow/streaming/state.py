@@ -19,15 +19,20 @@ so a reader that needs only some days prunes the rest.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 class BatchPartitionedTable:
-    """Rows stored per write unit (``batch_col``), each unit replaced atomically on rewrite."""
+    """Rows stored per write unit (``batch_col``), each unit replaced as a whole on rewrite.
+
+    A rewrite deletes before it writes, so readers should use units that are complete: the
+    batches before their own.
+    """
 
     def __init__(self, path: str, keys: Sequence[str], batch_col: str = "batch_id",
                  partition_by: Sequence[str] = (), schema: StructType | None = None):
@@ -89,6 +94,11 @@ class BatchPartitionedTable:
         return rows
 
 
+def _is(column: str, value) -> Column:
+    """Whether a partition column holds ``value``, which may be None."""
+    return F.col(column).isNull() if value is None else F.col(column) == value
+
+
 class IncrementTable(BatchPartitionedTable):
     """Additive state: per-batch count increments; a key's value is the sum of its rows."""
 
@@ -102,40 +112,49 @@ class IncrementTable(BatchPartitionedTable):
     def ledger_path(self) -> str:
         return f"{self.path}/applied_batches"
 
-    def applied_batches(self, spark: SparkSession, id_col: str = "batch_id") -> DataFrame:
-        """Batch ids already applied through :meth:`apply`."""
-        schema = StructType([StructField(id_col, LongType())])
+    def applied_batches(self, spark: SparkSession, id_col: str = "batch_id") -> DataFrame | None:
+        """Batch ids applied through :meth:`apply` with the load that holds each; None before any."""
+        schema = StructType([StructField(id_col, LongType()), StructField(self.batch_col, LongType())])
         try:
             return spark.read.schema(schema).parquet(self.ledger_path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err):
-                return spark.createDataFrame([], schema)
+                return None
             raise
 
     def apply(self, increments: DataFrame, id_col: str = "batch_id") -> None:
         """Merge the increments of one or more batches (``id_col``) exactly once per batch.
 
-        Batches already recorded in the ledger are skipped.  The remaining ones are written
-        in one job as a single load, whose partition id is the smallest new batch id, and
-        then recorded.  A failure between the two steps is harmless: the rerun finds the
-        same new batches and rewrites the same load partition.
+        Batches already recorded in the ledger are skipped.  The remaining ones are written as
+        one load under a new id, which is then recorded with its batches in a single small
+        file.  Readers count recorded loads only, so what a failed run left behind before that
+        file was written never counts, whatever batches the next run brings.
         """
         spark = increments.sparkSession
-        fresh = increments.join(self.applied_batches(spark, id_col), id_col, "left_anti").persist()
+        ledger = self.applied_batches(spark, id_col)
+        if ledger is None:
+            empty = StructType([StructField(id_col, LongType()), StructField(self.batch_col, LongType())])
+            spark.createDataFrame([], empty).write.mode("ignore").parquet(self.ledger_path)
+            ledger = self.applied_batches(spark, id_col)
+        fresh = increments.join(ledger.select(id_col), id_col, "left_anti").persist()
         try:
-            load = fresh.agg(F.min(id_col)).first()[0]
-            if load is None:
+            if fresh.isEmpty():
                 return
+            load = uuid.uuid4().int >> 66
             self.write_batch(fresh, load)
-            (fresh.select(F.col(id_col).cast("bigint")).distinct()
-             .write.mode("append").parquet(self.ledger_path))
+            (fresh.select(F.col(id_col).cast("bigint")).distinct().withColumn(self.batch_col, F.lit(load))
+             .coalesce(1).write.mode("append").parquet(self.ledger_path))
         finally:
             fresh.unpersist()
 
     def read_increments(self, spark: SparkSession | None = None, before: int | None = None) -> DataFrame:
+        spark = spark or self._spark()
         rows = self.read_rows(spark, before)
         if rows is None:
             raise ValueError(f"no increments stored under {self.path}")
+        ledger = self.applied_batches(spark)
+        if ledger is not None:
+            rows = rows.join(ledger.select(self.batch_col).distinct(), self.batch_col, "left_semi")
         return rows
 
     def read_totals(self, spark: SparkSession | None = None, before: int | None = None) -> DataFrame:
@@ -175,7 +194,7 @@ class IncrementTable(BatchPartitionedTable):
         if snapshots is None:
             return {}
         part = self.partition_by[0]
-        rows = (snapshots.where(F.col(part).isin(values) & (F.col("upto") <= before))
+        rows = (snapshots.where((F.col(part).isin([v for v in values if v is not None]) | F.col(part).isNull()) & (F.col("upto") <= before))
                 .groupBy(part).agg(F.max("upto").alias("upto")).collect())
         return {r[0]: r[1] for r in rows}
 
@@ -191,13 +210,13 @@ class IncrementTable(BatchPartitionedTable):
         marks = self._snapshot_marks(snapshots, before, values)
         since = F.lit(False)
         for v in values:
-            since = since | ((F.col(part) == v) & (F.col(self.batch_col) >= marks.get(v, -(2 ** 62))))
+            since = since | (_is(part, v) & (F.col(self.batch_col) >= marks.get(v, -(2 ** 62))))
         parts = [increments.where(since).select(*self.keys, self.value_col)]
         if marks:
             snap = snapshots
             chosen = F.lit(False)
             for v, upto in marks.items():
-                chosen = chosen | ((F.col(part) == v) & (F.col("upto") == upto))
+                chosen = chosen | (_is(part, v) & (F.col("upto") == upto))
             parts.append(snap.where(chosen).select(*self.keys, self.value_col))
         rows = parts[0]
         for p in parts[1:]:

@@ -52,3 +52,9 @@ def test_line_splits_are_evaluated_once(spark):
     assert "Generate" in plan
     # The split (two regexp_replace calls in one expression) appears once, not per field.
     assert plan.count("regexp_replace") <= 2
+
+
+def test_page_hops_shuffle_the_log_once(spark):
+    df = funnel.page_transition_rates(spark, data_dir("sf0.01"))
+    df.collect()
+    assert "ReusedExchange" in _plan(df)

@@ -9,10 +9,11 @@ from clickflow.functions import sql_functions
 from clickflow.schemas import AD_CLICK_RECORD, PRODUCT_INFO, TIMED_LINE
 from clickflow.session import new_work_folder
 from clickflow.sources import catalog
+from clickflow.sources.ad_clicks import parse_ad_clicks
 from clickflow.sources.text_files import read_text_lines, write_delimited_text
 from clickflow.streaming import jobs
 from clickflow.streaming.ads import BlacklistJob
-from clickflow.streaming.replay import stage_replay
+from clickflow.streaming.replay import prepare_replay
 from clickflow.streaming.state import IncrementTable, LatestTable
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -149,17 +150,16 @@ def test_replay_runs_in_order_and_completely(spark):
     work = new_work_folder(spark, "t-replay")
     rows = [(i, EPOCH + dt.timedelta(days=i % 5, seconds=i), f"w{i % 3}") for i in range(40)]
     df = spark.createDataFrame(rows, TIMED_LINE)
-    replay = stage_replay(df, work, slice_seconds=86_400, files_per_trigger=1)
+    replay = prepare_replay(df.repartition(3), f"{work}/feed", slice_seconds=86_400)
     assert replay.slices == [0, 1, 2, 3, 4]
     seen = []
 
     def handle(batch, batch_id):
         seen.append(sorted({r.d for r in batch.select(F.to_date("arrival_time").alias("d")).collect()}))
-    q = replay.stream(spark).writeStream.option("checkpointLocation", f"{work}/cp") \
-        .trigger(availableNow=True).foreachBatch(handle).start()
-    q.awaitTermination()
+    replay.run(lambda stream: stream.writeStream.option("checkpointLocation", f"{work}/cp")
+               .trigger(availableNow=True).foreachBatch(handle).start().awaitTermination())
     flat = [d for batch in seen for d in batch]
-    assert flat == sorted(flat) and len(seen) >= 5
+    assert flat == sorted(flat) and len(seen) == 5
 
 
 def test_snapshots_give_the_same_totals(spark):
@@ -187,9 +187,8 @@ def test_blacklist_with_snapshots_every_batch_matches_sql(spark):
     folder = data_dir("sf0.01")
     work = new_work_folder(spark, "t-blacklist-snap")
     job = BlacklistJob(f"{work}/state", threshold=20, snapshot_every=1)
-    replay = stage_replay(read_table(spark, folder, "ad_click_records"), f"{work}/replay",
-                          slice_seconds=2 * 86_400, files_per_trigger=2)
-    job.run(replay.stream(spark), f"{work}/checkpoint")
+    replay = prepare_replay(read_table(spark, folder, "ad_click_records"), f"{work}/feed", slice_seconds=2 * 86_400)
+    replay.run(lambda records: job.run(records, f"{work}/checkpoint"))
     statements = ads.blacklist_sql(threshold=20)
     assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
     assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
@@ -202,3 +201,63 @@ def test_apply_rerun_after_a_crash_before_the_ledger(spark):
     table.apply(inc)
     table.apply(inc)
     assert table.read_totals(spark).first()["count"] == 5
+
+
+def test_apply_rerun_with_an_earlier_batch_counts_once(spark):
+    table = IncrementTable(new_work_folder(spark, "t-crash"), ["k"], "load")
+    schema = "batch_id long, k string, count long"
+    table.apply(spark.createDataFrame([], schema))
+    table.write_batch(spark.createDataFrame([(4, "a", 2), (5, "a", 3)], schema), 4)  # died before the ledger
+    table.apply(spark.createDataFrame([(3, "a", 1), (4, "a", 2), (5, "a", 3)], schema))
+    assert table.read_totals(spark).first()["count"] == 6
+
+
+def test_any_64_bit_time_is_kept(spark):
+    # Made-up clicks whose clock is far off: 17 and 19 digits of milliseconds.
+    times = ["99999999999999999", "9223372036854775807", "1772323200000"]
+    rows = [(i, 0, EPOCH + dt.timedelta(minutes=i), f"{t} a c u{n} 1") for i, (t, n) in enumerate((t, n) for n in range(2) for t in times * 2)]
+    records = spark.createDataFrame(rows, AD_CLICK_RECORD)
+    clicks = parse_ad_clicks(records)
+    assert clicks.count() == 12 and clicks.where("event_time is null and dt is null").count() == 8
+    job = BlacklistJob(new_work_folder(spark, "t-far"), threshold=7, snapshot_every=1)
+    for batch_id in range(3):
+        later = records.withColumn("arrival_time", F.col("arrival_time") + F.expr(f"interval {batch_id} hours"))
+        job.process(later, batch_id)
+    got = {(r.dt, r.userid): r["count"] for r in job.user_ad_counts(spark).collect()}
+    assert got[None, "u0"] == 8 and got["2026-03-01", "u0"] == 4
+    assert {r.userid for r in job.banned(spark).collect()} == {"u0", "u1"}
+
+
+def test_blacklist_refuses_records_out_of_order(spark):
+    job = BlacklistJob(new_work_folder(spark, "t-order"))
+    at = lambda hours: spark.createDataFrame([(1, 0, EPOCH + dt.timedelta(hours=hours), "1772323200000 a c u 1")], AD_CLICK_RECORD)
+    job.process(at(2), 0)
+    with pytest.raises(ValueError, match="arrival order"):
+        job.process(at(1), 1)
+
+
+def test_warehouse_tables_see_new_files(spark):
+    from clickflow.plans import regional, warehouse
+    from clickflow.sources.tables import read_table
+    from tests.helpers import data_dir
+    folder = new_work_folder(spark, "t-new-files")
+    for name in ("visit_actions", "product_info", "city_info"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+    jobs = (regional.enrich_clicks, warehouse.scan_catalog_table)
+    before = [job(spark, folder).count() for job in jobs]
+    read_table(spark, data_dir("sf0.001"), "visit_actions").write.mode("append").parquet(f"{folder}/visit_actions.parquet")
+    assert [job(spark, folder).count() for job in jobs] == [2 * n for n in before]
+
+
+def test_delimited_text_keeps_text_or_fails(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+    from clickflow.sources.catalog import read_delimited
+    from clickflow.sources.text_files import write_delimited_text
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
+    rows = [("x\ry", ""), (None, " b "), ('q"q', "t\tt"), ("\r", "\\n")]
+    path = new_work_folder(spark, "t-text")
+    write_delimited_text(spark.createDataFrame(rows, schema), path)
+    assert sorted(map(repr, (tuple(r) for r in read_delimited(spark, path, schema).collect()))) == sorted(map(repr, rows))
+    for lost in ("two\nlines", "\\N"):
+        with pytest.raises(Exception, match="column b"):
+            write_delimited_text(spark.createDataFrame([("a", lost)], schema), path)

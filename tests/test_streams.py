@@ -12,6 +12,7 @@ CASES = [
     (streams.stream_window_sum, streams.STREAM_WINDOW_SUM_SQL),
     (streams.stream_window_ad_counts, streams.STREAM_WINDOW_AD_COUNTS_SQL),
     (streams.stream_area_city_ad_counts, ads.AREA_CITY_AD_COUNTS_SQL),
+    (streams.area_daily_ad_top3, streams.AREA_DAILY_AD_TOP3_SQL),
     (streams.stream_area_city_ad_deltas, ads.STREAM_AREA_CITY_AD_DELTAS_SQL),
     (streams.stream_ad_blacklist, ads.STREAM_AD_BLACKLIST_SQL),
     (streams.stream_user_ad_counts, ads.STREAM_USER_AD_COUNTS_SQL),
@@ -61,16 +62,16 @@ def _halves(spark, folder, table):
 def test_blacklist_resumes_and_ignores_a_redelivered_batch(spark):
     from clickflow.session import new_work_folder
     from clickflow.streaming.ads import BlacklistJob
-    from clickflow.streaming.replay import stage_replay
+    from clickflow.streaming.replay import prepare_replay
     folder = data_dir("sf0.01")
     work = new_work_folder(spark, "t-blacklist-restart")
     first, second = _halves(spark, folder, "ad_click_records")
     job = BlacklistJob(f"{work}/state", threshold=20)
     checkpoint = f"{work}/checkpoint"
-    job.run(stage_replay(first, f"{work}/replay", files_per_trigger=2).stream(spark), checkpoint)
+    prepare_replay(first, f"{work}/feed", slice_seconds=864_000).run(lambda r: job.run(r, checkpoint))
     _drop_last_commit(checkpoint)  # as if the query died before committing its last batch
     job = BlacklistJob(f"{work}/state", threshold=20)
-    job.run(stage_replay(second, f"{work}/replay", files_per_trigger=2).stream(spark), checkpoint)
+    prepare_replay(second, f"{work}/feed", slice_seconds=864_000).run(lambda r: job.run(r, checkpoint))
     statements = ads.blacklist_sql(threshold=20)
     assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
     assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
@@ -79,14 +80,14 @@ def test_blacklist_resumes_and_ignores_a_redelivered_batch(spark):
 def test_area_city_totals_resume_after_a_stop(spark):
     from clickflow.session import new_work_folder
     from clickflow.streaming.ads import run_area_city_ad_totals
-    from clickflow.streaming.replay import stage_replay
+    from clickflow.streaming.replay import prepare_replay
     folder = data_dir("sf0.01")
     work = new_work_folder(spark, "t-totals-restart")
     first, second = _halves(spark, folder, "ad_click_records")
-    run_area_city_ad_totals(stage_replay(first, f"{work}/replay", files_per_trigger=2).stream(spark), work)
+    run = lambda records: run_area_city_ad_totals(records, work)
+    prepare_replay(first, f"{work}/feed", slice_seconds=864_000).run(run)
     _drop_last_commit(f"{work}/checkpoint")
-    table, _ = run_area_city_ad_totals(
-        stage_replay(second, f"{work}/replay", files_per_trigger=2).stream(spark), work)
+    table, _ = prepare_replay(second, f"{work}/feed", slice_seconds=864_000).run(run)
     assert_same_rows(table.read_latest(spark).select("dt", "area", "city", "adid", "count"),
                      duck_rows(folder, ads.AREA_CITY_AD_COUNTS_SQL))
 
@@ -96,13 +97,24 @@ def test_stream_and_batch_publish_the_same_lines(spark):
     from clickflow.sources.ad_clicks import format_ad_clicks, parse_ad_clicks
     from clickflow.sources.tables import read_table
     from clickflow.streaming import jobs
-    from clickflow.streaming.replay import stage_replay
+    from clickflow.streaming.replay import prepare_replay
     folder = data_dir("odd")
     work = new_work_folder(spark, "t-publish-stream")
     records = read_table(spark, folder, "ad_click_records")
-    replay = stage_replay(records, f"{work}/replay", files_per_trigger=3)
-    jobs.to_file_sink(format_ad_clicks(parse_ad_clicks(replay.stream(spark))), f"{work}/out",
-                      f"{work}/checkpoint")
+    prepare_replay(records, f"{work}/feed", slice_seconds=864_000).run(lambda stream: jobs.to_file_sink(
+        format_ad_clicks(parse_ad_clicks(stream)), f"{work}/out", f"{work}/checkpoint"))
     streamed = spark.read.parquet(f"{work}/out")
     batch = format_ad_clicks(parse_ad_clicks(records))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_bans_do_not_depend_on_the_topics_files(spark):
+    from clickflow.session import new_work_folder
+    from clickflow.sources.tables import read_table
+    folder, split = data_dir("sf0.01"), new_work_folder(spark, "t-split-topic")
+    (read_table(spark, folder, "ad_click_records").repartition(7, "topic_partition")
+     .write.parquet(f"{split}/ad_click_records.parquet"))
+    job, statements = streams.run_blacklist(spark, split, threshold=20), ads.blacklist_sql(threshold=20)
+    assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
+    assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
+    assert_same_rows(job.filtered_clicks(spark), duck_rows(folder, statements["clicks"]))
