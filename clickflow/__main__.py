@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from clickflow.plans import ads, categories, funnel, regional, streams, text, warehouse
+from clickflow.plans import ads, categories, funnel, regional, shop, streams, text, warehouse
 
 JOBS = {
     "hot_categories": categories.hot_categories,
@@ -38,6 +38,12 @@ JOBS = {
     "area_product_city_share_remark": regional.area_product_city_share_remark,
     "area_top_products_remark": regional.area_top_products_remark,
     "area_top_products_count_remark": regional.area_top_products_count_remark,
+    "daily_traffic_report": shop.daily_traffic_report,
+    "user_retention": shop.user_retention,
+    "search_term_report": shop.search_term_report,
+    "product_purchase_funnel": shop.product_purchase_funnel,
+    "products_ordered_together": shop.products_ordered_together,
+    "product_recommendations": shop.product_recommendations,
     "word_count": text.word_count,
     "normalize_visit_actions": text.normalize_visit_actions,
     "ingest_visit_log": text.ingest_visit_log,
