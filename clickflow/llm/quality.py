@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ TRAINING_ROWS = 6000
 #: Lowest score of a kept document; clean short texts rarely fall below it.
 KEPT_FROM = 0.25
 BAD, SILENT, GOOD = 0, 1, 2
+#: Signs that one number, address or key adds to a text of any length, and letters of a short one.
+ONE_NUMBER, FEW_LETTERS = 40, 20
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -38,6 +41,7 @@ RULES = {
     "no word dominates": ("top_word", 0.12, 0.20),
     "words of usual length": ("odd_length", 0.0, 1.0),
     "words differ": ("sameness", 0.5, 0.8),
+    "words do not echo": ("echoes", 0.03, 0.15),
 }
 
 
@@ -45,16 +49,17 @@ def measures(text: str) -> dict[str, float]:
     """Shares between 0 and 1 that the rules compare with their limits."""
     counts = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=256)
     visible = max(1, counts[~_SPACE].sum())
-    words = Counter(text.split())
-    n_words = max(1, words.total())
+    in_order = text.split()
+    words, n_words = Counter(in_order), max(1, len(in_order))
     length = visible / n_words
     return {
         "symbols": counts[_SYMBOL].sum() / visible,
-        "other_signs": 1 - counts[_UPPER | _LOWER | (_BYTES >= 128)].sum() / visible,
-        "capitals": counts[_UPPER].sum() / max(1, counts[_UPPER | _LOWER].sum()),
+        "other_signs": max(0, visible - counts[_UPPER | _LOWER | (_BYTES >= 128)].sum() - ONE_NUMBER) / visible,
+        "capitals": counts[_UPPER].sum() / max(FEW_LETTERS, counts[_UPPER | _LOWER].sum()),
         "top_word": max(words.values(), default=0) / n_words if n_words >= 20 else 0.0,
         "odd_length": 0.0 if 2.5 <= length <= 15 else 1.0,
-        "sameness": 1 - len(words) / min(n_words, 200) if n_words >= 20 else 0.0,
+        "sameness": max(0.0, 1 - len(words) / min(n_words, 200)) if n_words >= 20 else 0.0,
+        "echoes": sum(map(eq, in_order, in_order[1:])) / n_words,
     }
 
 

@@ -1,7 +1,6 @@
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from clickflow.llm import jobs, quality
 
@@ -22,8 +21,16 @@ def test_agrees_with_hand_labels(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     n = {(r.quality, r.keep): r["count"] for r in jobs.document_quality(spark, folder).join(labels, "doc_id")
          .groupBy("quality", "keep").count().collect()}
-    assert n.get((1, False), 0) < 0.01 * n[1, True]
-    assert n.get((0, True), 0) < 0.1 * n[0, False]
+    assert n.get((1, False), 0) < 0.002 * n[1, True]
+    assert n.get((0, True), 0) < 0.03 * n[0, False]
+
+
+def test_rules_see_stuttering_and_forgive_one_number():
+    # Made-up texts.
+    stutter = quality.votes(quality.measures(" ".join(w for w in "many words of all kinds stand here and go on".split() for _ in range(5))))
+    assert stutter[-1] == str(quality.BAD)
+    for short in ("Call 555-0100-2233-4455 today.", "Yes.", "A long text has many words. " * 3):
+        assert str(quality.BAD) not in quality.votes(quality.measures(short)), short
 
 
 def test_odd_rows(odd_docs, no_docs):
