@@ -8,9 +8,11 @@ linear scorer on hashed byte pairs, which also judges what the rules are silent
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isnan
 from operator import eq
 
 import numpy as np
@@ -24,7 +26,7 @@ FEATURES = 2048
 TRAINING_ROWS = 6000
 #: Lowest score of a kept document; clean short texts rarely fall below it.
 KEPT_FROM = 0.25
-BAD, SILENT, GOOD = 0, 1, 2
+BAD, SILENT, GOOD, NOT_ASKED = 0, 1, 2, 3
 #: Signs that one number, address or key adds to a text of any length, and letters of a short one.
 ONE_NUMBER, FEW_LETTERS = 40, 20
 
@@ -33,6 +35,9 @@ _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _LOWER = (_BYTES >= 97) & (_BYTES <= 122)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 _SYMBOL = np.isin(_BYTES, list(b"!#$%&*+/<=>@[]\\^_`{|}~"))
+#: Scripts without blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31f0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
 #: For each rule: the measure it reads, its limit for a good and for a bad vote.
 RULES = {
     "few symbols": ("symbols", 0.03, 0.08),
@@ -45,27 +50,38 @@ RULES = {
 }
 
 
+def _is_unspaced(text: str, counts: np.ndarray) -> bool:
+    """Whether a third of the letters or more, which is half of the content, need no blanks between words."""
+    if not counts[0xE0:].any():
+        return False
+    letters = counts[_UPPER | _LOWER].sum() + counts[0xC0:].sum()
+    return 3 * sum(map(len, _UNSPACED.findall(text))) >= letters
+
+
 def measures(text: str) -> dict[str, float]:
-    """Shares between 0 and 1 that the rules compare with their limits."""
+    """Shares between 0 and 1 that the rules compare with their limits; NaN if a rule does not apply.
+
+    The usual length of words says nothing about scripts that put no blanks between them.
+    """
     counts = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=256)
     visible = max(1, counts[~_SPACE].sum())
     in_order = text.split()
     words, n_words = Counter(in_order), max(1, len(in_order))
-    length = visible / n_words
+    length = sum(map(len, in_order)) / n_words
     return {
         "symbols": counts[_SYMBOL].sum() / visible,
         "other_signs": max(0, visible - counts[_UPPER | _LOWER | (_BYTES >= 128)].sum() - ONE_NUMBER) / visible,
         "capitals": counts[_UPPER].sum() / max(FEW_LETTERS, counts[_UPPER | _LOWER].sum()),
         "top_word": max(words.values(), default=0) / n_words if n_words >= 20 else 0.0,
-        "odd_length": 0.0 if 2.5 <= length <= 15 else 1.0,
+        "odd_length": float("nan") if _is_unspaced(text, counts) else 0.0 if 2.5 <= length <= 15 else 1.0,
         "sameness": max(0.0, 1 - len(words) / min(n_words, 200)) if n_words >= 20 else 0.0,
         "echoes": sum(map(eq, in_order, in_order[1:])) / n_words,
     }
 
 
 def votes(measured: dict[str, float]) -> str:
-    """One digit per rule: 0 bad, 1 no vote, 2 good."""
-    return "".join(str(GOOD if measured[m] <= good else BAD if measured[m] >= bad else SILENT)
+    """One digit per rule: 0 bad, 1 no vote, 2 good, 3 if the rule does not apply."""
+    return "".join(str(NOT_ASKED if isnan(measured[m]) else GOOD if measured[m] <= good else BAD if measured[m] >= bad else SILENT)
                    for m, good, bad in RULES.values())
 
 
@@ -73,7 +89,8 @@ def pattern_posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str,
     """Probability of a good document for each vote pattern, by expectation-maximisation.
 
     Each rule has its own chances of voting good, bad or nothing on good and on bad documents.
-    The start takes a document as bad if any rule says so.
+    A rule that does not apply to a document tells nothing about it.  The start takes a document
+    as bad if any rule says so.
     """
     names = sorted(patterns)
     if not names:
@@ -86,7 +103,8 @@ def pattern_posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str,
         log = []
         for belief in (1 - good, good):
             held = weight * belief
-            chance = (np.einsum("p,prv->rv", held, says) + 0.1) / (held.sum() + 0.3)
+            given = np.einsum("p,prv->rv", held, says)
+            chance = (given + 0.1) / (given.sum(axis=1, keepdims=True) + 0.3)
             log.append(np.log((held.sum() + 1) / (weight.sum() + 2)) + np.einsum("prv,rv->p", says, np.log(chance)))
         good = 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
     return dict(zip(names, good.tolist()))
@@ -98,7 +116,8 @@ def features(text: str, measured: dict[str, float]) -> np.ndarray:
     pairs = (raw[:-1] * np.uint16(157) + raw[1:] * np.uint16(31)) & np.uint16(FEATURES - 1)
     out = np.sqrt(np.bincount(pairs, minlength=FEATURES) / max(1, len(pairs))).astype(np.float32)
     for i, value in enumerate(measured.values()):
-        out[(i * 11 + int(10 * value)) * 37 % FEATURES] += 0.5
+        if not isnan(value):
+            out[(i * 11 + int(10 * value)) * 37 % FEATURES] += 0.5
     return out
 
 
@@ -132,7 +151,7 @@ def _train(x: np.ndarray, target: np.ndarray, steps: int = 300) -> tuple[np.ndar
 def learn_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn rule reliabilities from all of ``docs`` (text) and the scorer from a bounded sample.
 
-    Vote patterns are counted over the whole corpus; there are at most 3 to the power of the
+    Vote patterns are counted over the whole corpus; there are at most 4 to the power of the
     number of rules.  The scorer is fitted in one task on at most ``training_rows`` documents
     drawn by a hash.  Null and blank texts are left out of both.  An empty corpus gives a model
     that rates every text at one half.

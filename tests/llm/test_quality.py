@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 
@@ -33,6 +34,26 @@ def test_rules_see_stuttering_and_forgive_one_number():
         assert str(quality.BAD) not in quality.votes(quality.measures(short)), short
 
 
+def test_scripts_without_blanks_are_not_rejected(spark):
+    # Made-up texts: a third clean Chinese, a few clean Thai, clean English, and few of symbols and capitals.
+    rng = random.Random(3)
+    say = lambda words, n, gap: gap.join(rng.choices(words.split(), k=n))
+    chinese = "我们 今天 城市 历史 学习 图书馆 经济 发展 孩子 河流 文化 春天 老师 研究 音乐 ， 。 的 在 是 和"
+    thai = "วันนี้ โรงเรียน หนังสือ แม่น้ำ เมือง อาหาร ครู เด็ก ดนตรี ประวัติศาสตร์"
+    english = "today our town has long studied the history of rivers while children and teachers read music books in spring quietly"
+    rows = [("zh", say(chinese, 80, "")) for _ in range(200)] + [("th", say(thai, 60, "")) for _ in range(20)]
+    rows += [("en", say(english, 15, " ")) for _ in range(320)] + [("bad", say("$$$ BUY!!! ### NOW>>> @@@ WIN$$$ %%%", 40, " ")) for _ in range(20)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    kept = {r.lang: r["count"] for r in quality.keep_good(docs, quality.learn_quality(docs)).groupBy("lang").count().collect()}
+    assert kept == {"zh": 200, "th": 20, "en": 320}
+
+
+def test_word_length_counts_characters():
+    # Made-up Greek text of long words: over 15 bytes, but not over 15 characters, a word.
+    assert quality.measures("δημοκρατία επικοινωνία πανεπιστήμιο")["odd_length"] == 0.0
+    assert quality.measures("x" * 40)["odd_length"] == 1.0
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = quality.learn_quality(odd_docs)
     got = quality.score_quality(odd_docs, model).collect()
