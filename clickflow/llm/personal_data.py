@@ -14,6 +14,10 @@ from clickflow.llm.common import fresh_name, keep_table
 
 _WORD = r"\p{L}\p{N}"
 _FEMALE, _MALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Госпожа", "Mr|Herr|Monsieur|Sr|Señor|Господин"
+#: Before and after a number whose groups are split by blanks or not at all: no word, path, amount or longer number.
+_ALONE, _ENDS = rf"(?<![{_WORD}_+/#.,$€£-])(?<!(?i:isbn)[ :-]{{0,2}})", rf"(?![{_WORD}_]|[.,/-]\d)"
+#: The groups of an IPv6 address; the first one tells addresses in use from clock times and program text.
+_FIRST, _GROUP = "(?:[23][0-9A-Fa-f]{3}|[Ff][C-Fc-f][0-9A-Fa-f]{2})", "[0-9A-Fa-f]{1,4}"
 #: Patterns of each kind, tried in this order at each place of a text.
 PATTERNS = {
     "email": rf"(?<![{_WORD}._%+-])[{_WORD}._%+-]++@[{_WORD}-]++(?:\.[{_WORD}-]++){{1,8}}",
@@ -21,9 +25,14 @@ PATTERNS = {
               r"(?=[A-Za-z+/_.~-]*\d)[A-Za-z0-9+/_.~-]{6,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
-             r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<!\d)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{2,4}(?!\d)",
+             r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+             rf"|{_ALONE}(?:(?:1 )?[2-9]\d\d \d{{3}} ?\d{{4}}|(?!214748364[78]|429496729[56])1?[2-9]\d{{9}}|1[3-9]\d \d{{4}} \d{{4}}"
+             r"|0[1-9]\d{1,3}[ /-]?\d{6,8}|(?<!\d{4} )0[1-9]\d{1,3} \d{3,4} \d{3,4}(?! \d{4}(?!\d))|0[1-9](?: \d\d){4}"
+             rf"|00[1-9]\d{{0,2}}(?: \d{{2,8}}){{2,5}}){_ENDS}",
+    "ip": rf"(?<![{_WORD}:.])(?=[A-Fa-f:]*\d){_FIRST}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?|(?::{_GROUP}){{5}}:(?=\d+\.)\d{{1,3}})"
+          rf"(?:(?<=\d)(?:\.\d{{1,3}}){{3}})?(?![{_WORD}]|:[0-9A-Fa-f:])"
+          r"|(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "card": r"(?<!\d)(?:[3-6]\d|2[2-7])\d\d(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{2,4}|[ -]\d{6}[ -]\d{4,5})(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE}|Dr)\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",
@@ -48,10 +57,22 @@ def _identity(kind: Column, entity: Column) -> Column:
     return (F.when(kind.isin("email"), F.lower(entity))
             .when(kind == "secret", F.regexp_extract(entity, r"^[A-Za-z_]+[ \t]*[=:][ \t]*[\"']?(.*)\z", 1))
             .when(kind == "name", F.regexp_extract(entity, r"(\p{L}+)\z", 1))
+            .when((kind == "ip") & entity.contains(":"), _full_address(entity))
             .when(kind == "ip", entity)
             .otherwise(F.regexp_replace(entity, r"[^A-Za-z0-9]", "")))
 
 
+def _full_address(address: Column) -> Column:
+    """An IPv6 address with all eight groups of four digits; one that ends like IPv4 stays as written."""
+    low = F.lower(address)
+    head = F.split(F.substring_index(low, "::", 1), ":")
+    tail = F.when(low.contains("::"), F.filter(F.split(F.substring_index(low, "::", -1), ":"), lambda g: g != "")).otherwise(
+        F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), F.greatest(8 - F.size(head) - F.size(tail), F.lit(0)))
+    full = F.array_join(F.transform(F.concat(head, zeros, tail), lambda g: F.lpad(g, 4, "0")), ":")
+    return F.when(low.contains("."), low).otherwise(full)
+
+
 def _draw(seed: Column, place: Column | int, signs: str) -> Column:
     """One of ``signs``, chosen by the seed and a place number."""
     place = F.lit(place) if isinstance(place, int) else place
@@ -86,16 +107,23 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _is_personal(kind: Column, identity: Column) -> Column:
+    """Whether it is no mere number of a card's length: those lack the check digit."""
+    return (kind != "card") | (F.substring(identity, -1, 1) == _check_digit(F.substr(identity, F.lit(1), F.length(identity) - 1)))
+
+
 def _surrogate(kind: Column, identity: Column, seed: Column) -> Column:
     """A surrogate for the identity, before it is laid out like each mention."""
     octet = lambda i, least, most: (F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(most - least + 1)) + least).cast("string")
     mailbox, domain = F.substring_index(identity, "@", 1), F.substring_index(identity, "@", -1)
     host, ending = F.regexp_extract(domain, r"^(.*)\.", 1), F.substring_index(domain, ".", -1)
     card = F.concat(F.substring(identity, 1, 1), _same_form(F.substr(identity, F.lit(2), F.length(identity) - 2), seed))
-    country = F.greatest(F.length(identity) - 10, F.lit(0))
+    country = F.greatest(F.length(identity) - 10, F.length(F.regexp_extract(identity, "^0*", 0)))
     phone = F.concat(F.substr(identity, F.lit(1), country), _same_form(F.substr(identity, country + 1), seed))
     return (F.when(kind == "phone", phone)
             .when(kind == "email", F.concat(_same_form(mailbox, seed), F.lit("@"), _same_form(host, F.sha2(seed, 256)), F.lit("."), ending))
+            .when((kind == "ip") & identity.contains(":"), F.concat(
+                F.substring(identity, 1, 4), F.regexp_replace(F.substring(F.sha2(seed, 256), 1, 28), "(.{4})", ":$1")))
             .when(kind == "ip", F.concat_ws(".", octet(0, 1, 223), octet(1, 0, 255), octet(2, 0, 255), octet(3, 1, 254)))
             .when(kind == "card", F.concat(card, _check_digit(card)))
             .when(kind == "access_key", F.concat(F.lit("AKIA"), _same_form(F.substr(identity, F.lit(5)), seed)))
@@ -154,6 +182,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     keys, assigned passwords and tokens, and names after a title.  Mentions that differ in case
     or layout share a surrogate, each in its own layout.  Surrogates keep kind, script, length
     and layout; first names keep the gender of the title; card numbers have a valid check digit.
+    Only the length of IP addresses may change.  Numbers that look like a card's but lack the check
+    digit stay.
 
     All rows and columns stay, text aside.  Null and empty texts are returned as they are.
     Texts without personal data pass through the scan; only the others are written once and
@@ -168,9 +198,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         .withColumn(number, F.monotonically_increasing_id()), "personal-data")
     mentions = hit.select(number, F.posexplode(found).alias("place", "entity"))
     mentions = mentions.withColumn("kind", _kind(F.col("entity"))).withColumn("identity", _identity(F.col("kind"), F.col("entity")))
-    surrogates = assign_surrogates(mentions.select("kind", "identity").distinct(), key)
-    replaced = (mentions.join(surrogates, ["kind", "identity"])
-                .withColumn("new", _lay_out(F.col("kind"), F.col("entity"), F.col("surrogate"), key))
+    personal = mentions.select("kind", "identity").distinct().where(_is_personal(F.col("kind"), F.col("identity")))
+    surrogates = assign_surrogates(personal, key)
+    new = F.when(F.col("surrogate").isNull(), F.col("entity")).otherwise(_lay_out(F.col("kind"), F.col("entity"), F.col("surrogate"), key))
+    replaced = (mentions.join(surrogates, ["kind", "identity"], "left").withColumn("new", new)
                 .groupBy(number).agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("news")))
     between = F.split(F.col(f"{row}.text"), ANY, -1)
     new_text = F.array_join(F.zip_with(between, F.array_append(F.col("news.new"), F.lit("")), lambda a, b: F.concat(a, b)), "")
