@@ -122,12 +122,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
+    """``docs`` without near-duplicates: exactly one row of each group stays, with all columns unchanged.
 
-    Rows that share a doc_id are one document and stay or go together; so do rows without a
-    doc_id, which cannot be named and always stay.  All columns are returned unchanged.
+    It is the row with the smallest doc_id.  Rows are told apart by a key of their own, so neither
+    repeated nor missing doc_ids make a unique text go or a copy stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    gone_id = fresh_name(docs, "gone_id")
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(gone_id))
-    return docs.join(gone, docs["doc_id"] == F.col(gone_id), "left_anti")
+    row, kept_row = fresh_name(docs, "row"), fresh_name(docs, "kept_row")
+    keyed = keep_table(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    groups = near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_distance)
+    ids = keyed.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = (groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id").agg(F.min(order).alias("first"))
+             .select(F.col("first.row").alias(kept_row)))
+    return keyed.join(first, F.col(row) == F.col(kept_row), "left_semi").drop(row)

@@ -2,6 +2,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import Row
 
 from clickflow.llm import simhash
 
@@ -64,4 +65,12 @@ def test_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs, 3, 3).count() == 0
     kept = simhash.keep_one_per_group(odd_docs, 3, 3)
     assert kept.columns == odd_docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4, 5, 5, 6, 7]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4, 5, 6, 7]
+
+
+def test_one_row_per_group_whatever_the_ids(spark):
+    # Made-up texts: a copy shares its id with a unique text, copies lack an id, and a row is repeated.
+    copied, unique, nameless, repeated = (" ".join(random.Random(i).choices("abcdefghijk", k=200)) for i in range(4))
+    rows = [(2, copied), (1, copied), (2, unique), (None, nameless), (None, nameless), (3, repeated), (3, repeated)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, copied), (2, unique), (None, nameless), (3, repeated)])
