@@ -148,12 +148,17 @@ def _train(x: np.ndarray, target: np.ndarray, steps: int = 300) -> tuple[np.ndar
     return weights, bias
 
 
+def draw_rows(texts: DataFrame, share: float) -> DataFrame:
+    """About ``share`` of the rows (text), each drawn on its own, with its lot from 0 to ``share``."""
+    return texts.withColumn("lot", F.rand(7)).where(F.col("lot") <= share)
+
+
 def learn_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn rule reliabilities from all of ``docs`` (text) and the scorer from a bounded sample.
 
     Vote patterns are counted over the whole corpus; there are at most 4 to the power of the
     number of rules.  The scorer is fitted in one task on at most ``training_rows`` documents
-    drawn by a hash.  Null and blank texts are left out of both.  An empty corpus gives a model
+    drawn row by row, so that copies of a text enter in proportion.  Null and blank texts are left out of both.  An empty corpus gives a model
     that rates every text at one half.
     """
     text = F.col("text").cast("string")
@@ -171,16 +176,16 @@ def learn_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Qualit
     if not patterns:
         return QualityModel(np.zeros(FEATURES), 0.0, {})
     share = min(1.0, 1.2 * training_rows / sum(patterns.values()))
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+    drawn = draw_rows(usable, share)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column(0).to_pylist():
+            for text, lot in zip(*(c.to_pylist() for c in batch.columns)):
                 measured = measures(text)
-                rows.append((features(text, measured).tobytes(), posteriors[votes(measured)]))
+                rows.append((features(text, measured).tobytes(), posteriors[votes(measured)], lot))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["x", "good"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["x", "good", "lot"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         xs, targets = [], []
@@ -191,7 +196,7 @@ def learn_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Qualit
             weights, bias = _train(np.stack(xs), np.array(targets))
             yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [float(bias)]})
 
-    fitted = (drawn.mapInArrow(prepare, "x binary, good double").limit(training_rows).coalesce(1)
+    fitted = (drawn.mapInArrow(prepare, "x binary, good double, lot double").orderBy("lot").limit(training_rows).coalesce(1)
               .mapInArrow(fit, "weights binary, bias double").first())
     if fitted is None:
         return QualityModel(np.zeros(FEATURES), 0.0, posteriors)

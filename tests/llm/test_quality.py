@@ -54,6 +54,16 @@ def test_word_length_counts_characters():
     assert quality.measures("x" * 40)["odd_length"] == 1.0
 
 
+def test_copies_enter_the_sample_in_proportion(spark, monkeypatch):
+    # Made-up texts: each of ten is a tenth of all rows.
+    drawn, draw = [], quality.draw_rows
+    monkeypatch.setattr(quality, "draw_rows", lambda texts, share: drawn.append(draw(texts, share)) or drawn[-1])
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "concat('copied text number ', id % 10) AS text")
+    quality.learn_quality(docs, training_rows=1000)
+    counts = [r["count"] for r in drawn[0].groupBy("text").count().collect()]
+    assert len(counts) == 10 and all(70 < n < 170 for n in counts)
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = quality.learn_quality(odd_docs)
     got = quality.score_quality(odd_docs, model).collect()
