@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickflow.llm import (decontaminate, language, packing, personal_data, quality, repeats,
-                           simhash, topk, url_rules)
+                           sentence_pieces, simhash, topk, url_rules)
 from clickflow.sources.tables import read_table
 
 #: (host, path, verdict): which parts of the crawl to use.
@@ -92,3 +92,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of every document after passages repeated anywhere are cut."""
     cut = repeats.remove_repeats(read_table(spark, folder, "documents"), REPEAT_WORDS)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """The content of a SentencePiece model; ``folder`` defaults to the variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digest of every document's token ids, and a digest of the text they decode to."""
+    coded = sentence_pieces.encode_and_decode(read_table(spark, folder, "documents"), piece_model())
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees")
