@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickflow.llm import (decontaminate, language, packing, personal_data, quality, repeats,
+from clickflow.llm import (clustering, decontaminate, language, packing, personal_data, quality, repeats,
                            sentence_pieces, simhash, topk, url_rules)
 from clickflow.sources.tables import read_table
 
@@ -106,3 +106,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its distance to the centroid, and how compact the clusters are."""
+    members, clusters = clustering.cluster_vectors(read_table(spark, folder, "embeddings"), k=40, rounds=5,
+                                                   scale=256, dimensions=64, seed=2)
+    summary = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"),
+                              F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
