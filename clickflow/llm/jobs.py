@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickflow.llm import (clustering, decontaminate, language, packing, personal_data, quality, repeats,
+from clickflow.llm import (clustering, decontaminate, language, lexical_search, packing, personal_data, quality, repeats,
                            sentence_pieces, simhash, topk, url_rules)
 from clickflow.sources.tables import read_table
 
@@ -116,3 +116,8 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
                               F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
     return members.join(F.broadcast(summary), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, by rare common words."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
