@@ -46,23 +46,26 @@ class Shard:
 
     def __init__(self, impacts: np.ndarray):
         self.impacts = impacts
-        self.greatest = impacts.max(axis=0)
         self.lists = {}
+        # Summaries are kept in 16 bits, rounded up, so their sums still bound the scores.
+        self.shift = max(0, int(impacts.max()).bit_length() - 15)
+        self.bounds = (-(-impacts >> self.shift)).astype(np.uint16)
+        self.greatest = self.bounds.max(axis=0).astype(np.int64) << self.shift
         # Each document joins the most similar of some evenly spread ones.
-        directions = impacts.astype(np.float32)
+        directions = self.bounds.astype(np.float32)
         directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1)
         leaders = directions[::max(1, len(impacts) // SIMILAR_GROUPS)]
-        self.group = (directions @ leaders.T).argmax(axis=1)
-        self.by_group = np.argsort(self.group, kind="stable")
+        self.by_group = np.argsort((directions @ leaders.T).argmax(axis=1), kind="stable")
 
-    def posting_list(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Documents with ``term`` by block, the first place of each block, and the blocks' summaries."""
+    def posting_list(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """Documents with ``term``, similar ones together, and the summary of each block of them."""
         if term not in self.lists:
-            held = self.by_group[self.impacts[self.by_group, term] > 0]
-            new_group = np.flatnonzero(np.diff(self.group[held], prepend=-1))
-            since = np.arange(len(held)) - np.repeat(new_group, np.diff(new_group, append=len(held)))
-            starts = np.flatnonzero(since % BLOCK_DOCUMENTS == 0)
-            self.lists[term] = held, starts, np.maximum.reduceat(self.impacts[held], starts, axis=0)
+            held = self.by_group[self.bounds[self.by_group, term] > 0]
+            whole = len(held) // BLOCK_DOCUMENTS * BLOCK_DOCUMENTS
+            summaries = self.bounds[held[:whole]].reshape(-1, BLOCK_DOCUMENTS, self.bounds.shape[1]).max(axis=1)
+            if whole < len(held):
+                summaries = np.vstack((summaries, self.bounds[held[whole:]].max(axis=0)))
+            self.lists[term] = held, summaries
         return self.lists[term]
 
     def search(self, terms: np.ndarray, bar: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +82,9 @@ class Shard:
         for term, most in zip(terms, rest):
             if most < bar or most == 0:
                 break
-            held, starts, summaries = self.posting_list(int(term))
-            if not len(held):
-                continue
-            visited = np.repeat(summaries[:, terms].sum(axis=1) >= bar, np.diff(starts, append=len(held)))
-            fresh = held[visited & ~seen[held]]
+            held, summaries = self.posting_list(int(term))
+            near = summaries[:, terms].sum(axis=1, dtype=np.int64) << self.shift >= bar
+            fresh = held[np.repeat(near, BLOCK_DOCUMENTS)[:len(held)] & ~seen[held]]
             seen[fresh] = True
             new = self.impacts[np.ix_(fresh, terms)].sum(axis=1)
             good = new >= max(bar, 1)
