@@ -28,3 +28,14 @@ def test_equals_brute_force_over_several_blocks(spark, monkeypatch):
     few = df.where("vec_id < 3")
     assert sorted(map(tuple, topk.top_k(few, few, 5, 256).collect())) == brute_force(rows[:3], range(3), 5)
     assert topk.top_k(df.limit(0), df.limit(0), 5, 256).count() == 0
+
+
+def test_null_ids_and_repeated_rows(spark):
+    big = 2 ** 53
+    rows = [(big + i, [float(i), 1.0]) for i in range(1, 8)]
+    queries = [rows[0], rows[0], (None, [9.0, 9.0]), (big + 1, [-1.0, 0.0])]
+    candidates = spark.createDataFrame(rows + [rows[6], (None, [99.0, 99.0]), (None, None)], "vec_id long, embedding array<double>")
+    got = topk.top_k(candidates, spark.createDataFrame(queries, candidates.schema), 3, 1).collect()
+    assert sorted(map(tuple, got)) == sorted(
+        [(big + 1, n + 1, big + i, i + 1) for n, i in enumerate([7, 7, 6])]
+        + [(big + 1, n + 1, big + i, -i) for n, i in enumerate([2, 3, 4])])
