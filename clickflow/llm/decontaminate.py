@@ -21,6 +21,12 @@ from clickflow.llm.common import filter_texts
 Q = 10
 #: Characters of passages that are searched for in one pass; more take further passes.
 PASSAGE_BLOCK = 2_000_000
+#: Longest pattern whose endless repetition is cut short.
+LONGEST_PATTERN = 8
+#: Pairs of equal grams that are counted together; bounds memory for texts that repeat one pattern.
+PAIRS_TOGETHER = 2_000_000
+#: Shorter passages, such as "What is it?", are found in texts that have nothing to do with them.
+LEAST_CHARS = 32
 _PAD = 0
 
 
@@ -33,6 +39,31 @@ def normalised(text: str) -> np.ndarray:
     return np.where(codes < 33, np.uint32(32), codes)
 
 
+def telling_places(codes: np.ndarray) -> np.ndarray:
+    """Places of the characters to compare: one blank of each run, and only the start of long patterns.
+
+    A pattern of up to ``LONGEST_PATTERN`` characters that goes on and on, such as a ruler of
+    dashes, is cut by whole repetitions.  So neither indents nor the length of rulers make a
+    difference, and a text of nothing else has few grams.
+    """
+    places = np.arange(len(codes))
+    blank = codes == 32
+    doubled = blank[1:] & blank[:-1]
+    if doubled.any():
+        places = places[np.concatenate(([True], ~doubled))]
+    for period in range(1, LONGEST_PATTERN + 1):
+        now = codes[places]
+        least = Q - 2 if period == 1 else 2 * Q
+        breaks = np.concatenate(([period - 1], np.flatnonzero(now[period:] != now[:-period]) + period, [len(now)]))
+        long = np.flatnonzero(np.diff(breaks) > least + period)
+        if len(long):
+            keep = np.ones(len(now), bool)
+            for start, stop in zip((breaks[long] + 1 + least).tolist(), breaks[long + 1].tolist()):
+                keep[start:start + (stop - start) // period * period] = False
+            places = places[keep]
+    return places
+
+
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 32-bit hash of the ten characters from each position on."""
     if len(codes) < Q:
@@ -85,8 +116,9 @@ class PassageIndex:
     dense: int
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], edit_share: float) -> "PassageIndex":
-        items = [(i, codes) for i, t in items if len(codes := normalised(t.strip())) >= Q]
+    def build(cls, items: list[tuple[int, str]], edit_share: float, least_chars: int = Q) -> "PassageIndex":
+        items = [(i, codes[telling_places(codes)]) for i, codes in ((i, normalised(t.strip())) for i, t in items)]
+        items = [(i, codes) for i, codes in items if len(codes) >= max(Q, least_chars)]
         length = np.array([len(c) for _, c in items], np.int64)
         budgets = np.minimum((edit_share * length).astype(np.int64), (length - Q) // Q)
         hashes = [gram_hashes(c) for _, c in items]
@@ -114,8 +146,11 @@ class PassageIndex:
         np.add.at(change, np.searchsorted(at, at[start] + self.span + self.reach), -1)
         return np.cumsum(change[:-1]) > 0
 
-    def shared_grams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(passage, diagonal) of every q-gram that the text shares with a passage."""
+    def crowded_bands(self, codes: np.ndarray) -> list[int]:
+        """Bands of diagonals that share enough q-grams with a passage, in order.
+
+        A band of passage p that starts at the n-th of its steps is p * (steps in the text) + n.
+        """
         hashes = gram_hashes(codes)
         at = np.flatnonzero(self.flags[hashes >> np.uint32(10)])
         found = np.searchsorted(self.grams, hashes[at])
@@ -123,32 +158,43 @@ class PassageIndex:
         at, found = at[real], found[real]
         near = self.near_dense_stretches(at)
         at, found = at[near], found[near]
-        n = self.first[found + 1] - self.first[found]
-        entry = np.repeat(self.first[found] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return self.owner[entry], np.repeat(at, n) - self.place[entry]
+        if not len(at):
+            return []
+        pairs = self.first[found + 1] - self.first[found]
+        parts = np.flatnonzero(np.diff(np.cumsum(pairs) // PAIRS_TOGETHER, prepend=-1))
+        cells, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for a, b in zip(parts, np.append(parts[1:], len(at))):
+            n = pairs[a:b]
+            entry = np.repeat(self.first[found[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            owner, diagonal = self.owner[entry], np.repeat(at[a:b], n) - self.place[entry]
+            own = owner * self.steps(codes) + (diagonal + self.reach) // (self.budgets[owner] + 1)
+            own, more = np.unique(own, return_counts=True)
+            if len(cells):
+                own, where = np.unique(np.concatenate((cells, own)), return_inverse=True)
+                more = np.bincount(where, np.concatenate((counts, more))).astype(np.int64)
+            cells, counts = own, more
+        joined = counts.copy()  # a band is a cell and the next one, so that bands overlap by half
+        joined[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
+        return cells[joined >= self.needed[cells // self.steps(codes)]].tolist()
+
+    def steps(self, codes: np.ndarray) -> int:
+        return len(codes) + self.reach + 2
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item id, start, stop, edits) of every passage in ``text`` within its edit budget."""
         if not text or not len(self.grams):
             return []
         codes = normalised(text)
-        owner, diagonal = self.shared_grams(codes)
-        if not len(owner):
-            return []
-        reach = self.reach
-        per_owner = len(codes) + reach + 2
-        cell = (diagonal + reach) // (self.budgets[owner] + 1)
-        cells, n = np.unique(owner * per_owner + cell, return_counts=True)
-        joined = n.copy()  # a band is a cell and the next one, so that bands overlap by half
-        joined[:-1] += np.where(np.diff(cells) == 1, n[1:], 0)
+        places = telling_places(codes)
+        codes = codes[places]
         found, last = [], None
-        for key in cells[joined >= self.needed[cells // per_owner]].tolist():
-            who, at = divmod(key, per_owner)
+        for key in self.crowded_bands(codes):
+            who, at = divmod(key, self.steps(codes))
             passage, budget = self.passages[who], int(self.budgets[who])
-            start = at * (budget + 1) - reach
-            inside = diagonal[(owner == who) & (diagonal >= start) & (diagonal < start + 2 * (budget + 1))]
-            likely = int(np.bincount(inside - start).argmax()) + start
-            if 0 <= likely and np.array_equal(codes[likely:likely + len(passage)], passage):
+            start = at * (budget + 1) - self.reach
+            likely = max(range(max(0, start), max(0, start) + 2 * (budget + 1)),
+                         key=lambda d: np.count_nonzero(codes[d:d + len(passage)] == passage[:len(codes) - d]) if d < len(codes) else 0)
+            if np.array_equal(codes[likely:likely + len(passage)], passage):
                 hit = (self.ids[who], likely, likely + len(passage), 0)
             else:
                 edits, a, b = align(passage, codes, start - budget, start + 3 * budget + 1)
@@ -161,10 +207,10 @@ class PassageIndex:
                 continue
             found.append(hit)
             last = hit
-        return found
+        return [(item, int(places[a]), int(places[b - 1]) + 1, edits) for item, a, b, edits in found]
 
 
-def passage_blocks(benchmark: DataFrame, edit_share: float) -> Iterator[PassageIndex]:
+def passage_blocks(benchmark: DataFrame, edit_share: float, least_chars: int) -> Iterator[PassageIndex]:
     """Indexes over all passages of ``benchmark``, each of bounded size."""
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
              .where(F.length(F.trim("text")) >= Q).distinct())
@@ -173,23 +219,24 @@ def passage_blocks(benchmark: DataFrame, edit_share: float) -> Iterator[PassageI
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = sorted((-1 if r.item_id is None else r.item_id, r.text) for r in part.toLocalIterator())
-        yield PassageIndex.build(rows, edit_share)
+        yield PassageIndex.build(rows, edit_share, least_chars)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08,
+               least_chars: int = LEAST_CHARS) -> DataFrame:
     """Every copy of a ``benchmark`` passage (item_id, text) inside ``docs`` (doc_id, text).
 
     A passage counts as found if at most ``edit_share`` of its characters were edited, up to the
-    largest number that ten-character grams can still prove.  Case and the kind of white space
-    do not count.  Returns doc_id, item_id, start, stop (code points) and edits, one row per
-    copy.  Null and empty texts contain nothing; passages under ten characters match nothing;
-    a null item_id is given as -1.  Repeated documents are reported each; other columns are
+    largest number that ten-character grams can still prove.  Case and the kind and amount of
+    white space do not count, nor does the length of rulers and other endlessly repeated signs.  Returns doc_id, item_id, start, stop (code points) and edits, one row per
+    copy.  Null and empty texts contain nothing.  Passages of fewer than ``least_chars``
+    characters are not searched for, as other texts hold such short questions too.  A null item_id is given as -1.  Repeated documents are reported each; other columns are
     ignored.  Documents are read where they are scanned, once per block of passages.
     """
     schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "start", "stop", "edits")])
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = None
-    for index in passage_blocks(benchmark, edit_share):
+    for index in passage_blocks(benchmark, edit_share, least_chars):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -203,9 +250,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08)
     return found
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08) -> DataFrame:
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08,
+                least_chars: int = LEAST_CHARS) -> DataFrame:
     """The rows of ``docs`` that hold no passage of ``benchmark``, with all columns unchanged."""
-    for index in passage_blocks(benchmark, edit_share):
+    for index in passage_blocks(benchmark, edit_share, least_chars):
         shared = docs.sparkSession.sparkContext.broadcast(index)
         docs = filter_texts(docs, lambda shared=shared: lambda text: not shared.value.find(text))
     return docs

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -43,7 +44,7 @@ def test_finds_all_copies_within_the_budget_and_no_others():
         budget = int(index.budgets[i])
         n = rng.randrange(0, 2 * budget + 2)
         text = " ".join(rng.choices(words, k=40)) + " " + edited(passage, n, rng).upper() + "\n" + " ".join(rng.choices(words, k=20))
-        true = edit_distance_inside(passage, "".join(map(chr, decontaminate.normalised(text))))
+        true = edit_distance_inside(passage, " ".join(text.lower().split()))  # the amount of white space doesn't count
         found = [f for f in index.find(text) if f[0] == i]
         assert bool(found) == (true <= budget), (n, true, budget, found)
         if found:
@@ -63,3 +64,32 @@ def test_tables_with_odd_rows(spark, odd_docs, no_docs, monkeypatch):
     assert [tuple(r) for r in decontaminate.find_leaks(odd_docs, benchmark).collect()] == expected
     assert decontaminate.drop_leaked(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
     assert decontaminate.find_leaks(no_docs, benchmark).count() == 0
+
+
+def test_white_space_and_rulers_make_no_difference():
+    passage = "The river crosses three countries\nand seven old towns, before it --------------- reaches the northern sea."
+    index = decontaminate.PassageIndex.build([(1, passage)], 0.0)
+    indented = "\n        ".join(passage.replace("-" * 15, "-" * 40).split())
+    (found,) = index.find(f"Before.\n\n\n   {indented}   After.")
+    assert found == (1, 13, 13 + len(indented), 0)
+    assert not index.find(indented.replace("seven", "eight"))
+
+
+def test_long_runs_and_patterns_stay_small(monkeypatch):
+    code = [(i, f"def f{i}():\n" + " " * 40 + f"return {i}  # " + "-" * 60 + "0" * 50 + " = - = - = - = - = -") for i in range(60)]
+    index = decontaminate.PassageIndex.build(code, 0.08)
+    tracemalloc.start()
+    for sign in [" ", "-", "0", "\n ", "= - "]:
+        index.find(sign * (1_000_000 // len(sign)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    monkeypatch.setattr(decontaminate, "PAIRS_TOGETHER", 100)
+    assert [f[0] for f in index.find("x = 1\n" + code[7][1]) if f[3] == 0] == [7]
+
+
+def test_short_passages_are_left_out(spark):
+    docs = spark.createDataFrame([(1, "So he asked: What is it? Nobody knew.")], "doc_id long, text string")
+    short = spark.createDataFrame([(1, "What is it?")], "item_id long, text string")
+    assert decontaminate.find_leaks(docs, short).count() == 0
+    assert decontaminate.find_leaks(docs, short, least_chars=10).count() == 1
