@@ -1,6 +1,6 @@
 """Streaming jobs run end to end over a replay of the stored tables.
 
-Each job replays its input table in arrival order, two days per trigger, until the table is
+Each job replays its input table in arrival order, a fourth of it per trigger, until the table is
 exhausted, and returns the final state or sink contents.  All folders live under the session's shared
 checkpoint folder, one fresh folder per run.
 """
@@ -19,14 +19,15 @@ from clickflow.session import new_work_folder
 from clickflow.sources.tables import read_table
 from clickflow.streaming import ads as ad_streams
 from clickflow.streaming import jobs
-from clickflow.streaming.replay import DAY_SECONDS, Replay, prepare_replay
+from clickflow.streaming.replay import Replay, prepare_replay
 from clickflow.streaming.state import IncrementTable, LatestTable
 
-REPLAY_SLICE_SECONDS = 2 * DAY_SECONDS
+#: A replay is cut between arrival intervals into this many slices of about equal size.
+REPLAY_SLICES = 4
 
 
 def _replay(spark: SparkSession, folder: str, table: str, work: str) -> Replay:
-    return prepare_replay(read_table(spark, folder, table), f"{work}/feed", slice_seconds=REPLAY_SLICE_SECONDS)
+    return prepare_replay(read_table(spark, folder, table), f"{work}/feed", slice_seconds=BATCH_SECONDS, slices=REPLAY_SLICES)
 
 
 def stream_replay_source(spark: SparkSession, folder: str) -> DataFrame:

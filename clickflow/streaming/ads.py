@@ -2,19 +2,19 @@
 
 The blacklist feeds back into its own input: a user banned by one micro-batch has their
 later clicks dropped.  A streaming aggregate cannot express that, so the job runs in
-``foreachBatch`` against three tables kept in the job folder, each partitioned by the
-stream's batch id:
+``foreachBatch`` against three tables kept in the job folder:
 
-* ``user_ad_count`` -- per-batch click increments per (dt, userid, adid), also
-  partitioned by day so a batch reads back only the days it touches; every few batches the
-  touched days are folded into snapshots, so a batch reads one snapshot per day plus the
-  increments written since;
+* ``user_ad_count`` -- click counts per (dt, userid, adid);
 * ``black_list`` -- banned users with the arrival interval (``ban_batch``) that banned them;
   rows are only ever added;
 * ``filtered_clicks`` -- the clicks that survived the filter.
 
+The first two are read back by every batch and are kept as a log merged in levels
+(:mod:`clickflow.streaming.merged_state`), so a batch costs the same however long the stream
+has run.
+
 Batch ``N`` reads only what batches before ``N`` wrote and then overwrites its own
-partitions, so a retried or redelivered batch leaves every table as it was.  Within one
+folders, so a retried or redelivered batch leaves every table as it was.  Within one
 micro-batch the logical batches (arrival intervals, default 10 minutes) are processed in
 interval order with set operations: a user's ban interval is the first interval whose
 running count for some (dt, adid) reaches the threshold, and their clicks from later
@@ -31,17 +31,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from clickflow.operators.ads import BATCH_SECONDS, BLACKLIST_THRESHOLD, with_batch_id
 from clickflow.sources.ad_clicks import ad_click_rejects, parse_ad_clicks
+from clickflow.streaming.merged_state import MergedState
 from clickflow.streaming.replay import run_to_end
-from clickflow.streaming.state import IncrementTable, LatestTable, BatchPartitionedTable
+from clickflow.streaming.state import BatchPartitionedTable
 
 KEYS = ["dt", "userid", "adid"]
 SPARK_BATCH = "stream_batch"
 BAN_SCHEMA = StructType([StructField("userid", StringType()), StructField("ban_batch", LongType())])
-COUNT_SCHEMA = StructType([StructField("userid", StringType()), StructField("adid", StringType()),
-                           StructField("count", LongType()), StructField("dt", StringType())])
+COUNT_SCHEMA = StructType([*(StructField(k, StringType()) for k in KEYS), StructField("count", LongType())])
 KEPT_SCHEMA = StructType([StructField(n, LongType() if n in ("record_id", "batch_id") else StringType())
                           for n in ("record_id", "batch_id", "dt", "area", "city", "userid", "adid")])
-PROGRESS_SCHEMA = StructType([StructField("last_interval", LongType())])
+AREA_KEYS = ["dt", "area", "city", "adid"]
+AREA_SCHEMA = StructType([*(StructField(k, StringType()) for k in AREA_KEYS), StructField("count", LongType())])
 REJECT_SCHEMA = StructType([StructField("record_id", LongType()),
                             StructField("arrival_time", TimestampType()),
                             StructField("value", StringType())])
@@ -57,55 +58,42 @@ class BlacklistJob:
     """The click-fraud blacklist over a stream of raw ad-click records."""
 
     def __init__(self, folder: str, threshold: int = BLACKLIST_THRESHOLD,
-                 interval_seconds: int = BATCH_SECONDS, zone: str = "UTC",
-                 snapshot_every: int = 6):
+                 interval_seconds: int = BATCH_SECONDS, zone: str = "UTC", fan_in: int = 4):
         self.folder = folder.rstrip("/")
         self.threshold = threshold
-        self.snapshot_every = snapshot_every
         self.interval_seconds = interval_seconds
         self.zone = zone
-        self.counts = IncrementTable(f"{self.folder}/user_ad_count", KEYS, SPARK_BATCH,
-                                     partition_by=["dt"], schema=COUNT_SCHEMA)
-        self.bans = BatchPartitionedTable(f"{self.folder}/black_list", ["userid"], SPARK_BATCH,
-                                           schema=BAN_SCHEMA)
+        self.counts = MergedState(f"{self.folder}/user_ad_count", COUNT_SCHEMA, KEYS, F.sum, fan_in)
+        self.bans = MergedState(f"{self.folder}/black_list", BAN_SCHEMA, ["userid"], F.min, fan_in)
         self.kept = BatchPartitionedTable(f"{self.folder}/filtered_clicks", [], SPARK_BATCH,
                                            schema=KEPT_SCHEMA)
         self.rejects = BatchPartitionedTable(f"{self.folder}/rejects", [], SPARK_BATCH,
                                               schema=REJECT_SCHEMA)
-        self.progress = BatchPartitionedTable(f"{self.folder}/progress", [], SPARK_BATCH, schema=PROGRESS_SCHEMA)
 
     # -- state readers ------------------------------------------------------------------
     def banned(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        rows = self.bans.read_rows(spark, before)
-        if rows is None:
-            return spark.createDataFrame([], BAN_SCHEMA)
-        return rows.select("userid", "ban_batch")
+        return self.bans.read_latest(spark, before)
 
     def user_ad_counts(self, spark: SparkSession) -> DataFrame:
-        return self.counts.read_totals(spark).select(*KEYS, "count")
+        return self.counts.read_latest(spark)
 
     def filtered_clicks(self, spark: SparkSession) -> DataFrame:
         return self.kept.read_rows(spark).drop(SPARK_BATCH)
 
-    def _check_order(self, records: DataFrame, batch_id: int) -> None:
-        """Fail if ``records`` hold older intervals than earlier batches; note how far they go."""
-        first, last = with_batch_id(records, self.interval_seconds).agg(F.min("batch_id"), F.max("batch_id")).first()
-        before = self.progress.read_rows(records.sparkSession, before=batch_id)
-        done = before and before.agg(F.max("last_interval")).first()[0]
-        if first is not None and done is not None and first < done:
-            raise ValueError(f"batch {batch_id} holds arrival interval {first}, but interval {done} was already "
-                             "counted; the blacklist needs its records in arrival order")
-        self.progress.write_batch(records.sparkSession.createDataFrame([(last,)], PROGRESS_SCHEMA), batch_id)
-
     # -- one micro-batch ------------------------------------------------------------------
     def process(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         records = records.persist()
         held = [records]
         try:
-            self._check_order(records, batch_id)
-            self.rejects.write_batch(ad_click_rejects(records), batch_id)
             clicks = with_batch_id(parse_ad_clicks(records, self.zone), self.interval_seconds)
+            # The days a micro-batch touches are a short list: click lateness is bounded by days.
+            first, last, days = clicks.agg(F.min("batch_id"), F.max("batch_id"), F.collect_set("dt")).first()
+            done = self.counts.manifest_before(spark, batch_id).mark
+            if first is not None and done is not None and first < done:
+                raise ValueError(f"batch {batch_id} holds arrival interval {first}, but interval {done} was already "
+                                 "counted; the blacklist needs its records in arrival order")
+            self.rejects.write_batch(ad_click_rejects(records), batch_id)
             prior_bans = self.banned(spark, before=batch_id)
             pb = prior_bans.select(F.col("userid").alias("_uid"), F.col("ban_batch").alias("_ban"))
             # Clicks of users banned in an earlier interval are dropped.
@@ -114,9 +102,8 @@ class BlacklistJob:
             held.append(clicks)
             per_interval = (clicks.groupBy(*KEYS, "batch_id")
                             .agg(F.count(F.lit(1)).alias("n")))
-            # Read once: writing the state tables below invalidates cached plans over them.
-            days = self._days(per_interval)
-            prior = self._prior_totals(spark, per_interval, batch_id, days)
+            prior = self.counts.read_latest(spark, batch_id, F.col("dt").isin(days) | F.col("dt").isNull())
+            prior = prior.select(*(F.col(k).alias(f"_{k}") for k in KEYS), F.col("count").alias("prior"))
             running = (F.coalesce(F.col("prior"), F.lit(0))
                        + F.sum("n").over(Window.partitionBy(*KEYS).orderBy("batch_id")
                                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -133,28 +120,13 @@ class BlacklistJob:
             held.append(kept)
             self.kept.write_batch(kept.select("record_id", "batch_id", "dt", "area", "city",
                                               "userid", "adid"), batch_id)
-            self.counts.write_batch(kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")),
-                                    batch_id)
             self.bans.write_batch(new_bans, batch_id)
-            if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-                self.counts.write_snapshot(spark, batch_id + 1, days)
+            mark = done if last is None else last
+            self.counts.write_batch(kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")), batch_id, mark)
         finally:
             for df in reversed(held):
                 df.unpersist()
 
-    @staticmethod
-    def _days(per_interval: DataFrame) -> list[str]:
-        # The days a micro-batch touches: a short list (click lateness is bounded by days).
-        return [r.dt for r in per_interval.select("dt").distinct().collect()]
-
-    def _prior_totals(self, spark: SparkSession, per_interval: DataFrame, batch_id: int,
-                      days: list[str]) -> DataFrame:
-        totals = self.counts.read_totals_before(spark, batch_id, days)
-        if totals is None:
-            return spark.createDataFrame([], "_dt string, _userid string, _adid string, prior bigint")
-        totals = totals.select(*(F.col(k).alias(f"_{k}") for k in KEYS), F.col("count").alias("prior"))
-        return totals.join(per_interval.select(*KEYS).distinct(), _same_keys(), "left_semi")
-
     def run(self, records: DataFrame, checkpoint: str | None = None, wait: bool = True):
         """Start the job on a stream of raw records (record_id, arrival_time, value, ...)."""
         q = (records.writeStream.option("checkpointLocation", checkpoint or f"{self.folder}/checkpoint")
@@ -170,22 +142,18 @@ def area_city_ad_totals(records: DataFrame, zone: str = "UTC") -> DataFrame:
             .groupBy("dt", "area", "city", "adid").agg(F.count(F.lit(1)).alias("count")))
 
 
-def area_city_ad_table(folder: str) -> LatestTable:
-    """The state table that :func:`run_area_city_ad_totals` keeps under ``folder``."""
-    return LatestTable(f"{folder}/area_city_ad_count", ["dt", "area", "city", "adid"], SPARK_BATCH, partition_by=["dt"])
+def area_city_ad_table(folder: str) -> MergedState:
+    """The state that :func:`run_area_city_ad_totals` keeps under ``folder``; totals only grow."""
+    return MergedState(f"{folder}/area_city_ad_count", AREA_SCHEMA, AREA_KEYS, F.max)
 
 
 def run_area_city_ad_totals(records: DataFrame, folder: str, zone: str = "UTC",
-                            wait: bool = True) -> tuple[LatestTable, object]:
-    """Upsert absolute running totals into a day-partitioned state table after every batch."""
+                            wait: bool = True) -> tuple[MergedState, object]:
+    """Upsert absolute running totals into the state under ``folder`` after every batch."""
     table = area_city_ad_table(folder)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
     q = (area_city_ad_totals(records, zone).writeStream
          .option("checkpointLocation", f"{folder}/checkpoint").outputMode("update")
-         .trigger(availableNow=True).foreachBatch(handle).start())
+         .trigger(availableNow=True).foreachBatch(table.write_batch).start())
     if wait:
         run_to_end(q)
     return table, q

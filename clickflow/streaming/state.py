@@ -1,5 +1,8 @@
 """Keyed state tables kept as Parquet, written idempotently per batch.
 
+They suit results that are read now and then.  State that every batch reads back belongs in
+:mod:`clickflow.streaming.merged_state`, whose reads stay as cheap as at the start.
+
 Both tables store the rows of every write unit (a stream micro-batch, or one load of
 several batches) in their own directory ``<batch_col>=<id>`` under the table, and a write
 replaces exactly that directory, so a retried or redelivered unit replaces what it wrote
@@ -22,7 +25,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -94,11 +97,6 @@ class BatchPartitionedTable:
         return rows
 
 
-def _is(column: str, value) -> Column:
-    """Whether a partition column holds ``value``, which may be None."""
-    return F.col(column).isNull() if value is None else F.col(column) == value
-
-
 class IncrementTable(BatchPartitionedTable):
     """Additive state: per-batch count increments; a key's value is the sum of its rows."""
 
@@ -163,75 +161,6 @@ class IncrementTable(BatchPartitionedTable):
                 .agg(F.sum(self.value_col).cast("bigint").alias(self.value_col)))
 
 
-    # -- day snapshots -------------------------------------------------------------------
-    # With ``partition_by`` set (for example the day), the sums of a partition value over
-    # all batches below some batch ``upto`` can be folded into a snapshot.  A reader that
-    # needs the state before batch ``b`` takes the latest snapshot with ``upto <= b`` and adds
-    # only the increments from ``upto`` on, so its cost no longer grows with the history of
-    # the partition.  Snapshots are written with dynamic partition overwrite and never
-    # deleted; a retried batch ignores snapshots made at or after its own id.
-
-    @property
-    def snapshot_path(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def _snapshots(self, spark: SparkSession) -> DataFrame | None:
-        stored = self._stored_schema(spark)
-        if stored is None:
-            return None
-        fields = [f for f in stored.fields if f.name != self.batch_col and f.name not in self.partition_by]
-        fields += [StructField(c, StringType()) for c in self.partition_by]
-        schema = StructType(fields + [StructField("upto", LongType())])
-        try:
-            return spark.read.schema(schema).parquet(self.snapshot_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
-
-    def _snapshot_marks(self, snapshots: DataFrame | None, before: int, values: list) -> dict:
-        """Latest snapshot ``upto`` (<= before) for each requested partition value."""
-        if snapshots is None:
-            return {}
-        part = self.partition_by[0]
-        rows = (snapshots.where((F.col(part).isin([v for v in values if v is not None]) | F.col(part).isNull()) & (F.col("upto") <= before))
-                .groupBy(part).agg(F.max("upto").alias("upto")).collect())
-        return {r[0]: r[1] for r in rows}
-
-    def read_totals_before(self, spark: SparkSession, before: int, values: list) -> DataFrame | None:
-        """Per-key sums over batches below ``before``, for the given partition values only."""
-        if not self.partition_by:
-            raise ValueError("snapshots need a partition column")
-        part = self.partition_by[0]
-        increments = self.read_rows(spark, before)
-        if increments is None or not values:
-            return None
-        snapshots = self._snapshots(spark)
-        marks = self._snapshot_marks(snapshots, before, values)
-        since = F.lit(False)
-        for v in values:
-            since = since | (_is(part, v) & (F.col(self.batch_col) >= marks.get(v, -(2 ** 62))))
-        parts = [increments.where(since).select(*self.keys, self.value_col)]
-        if marks:
-            snap = snapshots
-            chosen = F.lit(False)
-            for v, upto in marks.items():
-                chosen = chosen | (_is(part, v) & (F.col("upto") == upto))
-            parts.append(snap.where(chosen).select(*self.keys, self.value_col))
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows.groupBy(*self.keys).agg(F.sum(self.value_col).cast("bigint").alias(self.value_col))
-
-    def write_snapshot(self, spark: SparkSession, upto: int, values: list) -> None:
-        """Fold all batches below ``upto`` of the given partition values into a snapshot."""
-        totals = self.read_totals_before(spark, upto, values)
-        if totals is None:
-            return
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(f"{self.snapshot_path}/upto={int(upto)}"))
-
-
 class LatestTable(BatchPartitionedTable):
     """Absolute state: each batch writes current values; a key's state is its latest row."""
 

@@ -162,31 +162,13 @@ def test_replay_runs_in_order_and_completely(spark):
     assert flat == sorted(flat) and len(seen) == 5
 
 
-def test_snapshots_give_the_same_totals(spark):
-    table = IncrementTable(new_work_folder(spark, "t-snap"), ["dt", "k"], "b", partition_by=["dt"])
-    rows = [(b, d, k, b + 1) for b in range(6) for d in ("2026-03-01", "2026-03-02") for k in ("x", "y")]
-    df = spark.createDataFrame(rows, "b long, dt string, k string, count long")
-    for b in range(6):
-        table.write_batch(df.where(f"b = {b}"), b)
-
-    def totals(before, days):
-        df = table.read_totals_before(spark, before, days)
-        return sorted(tuple(r) for r in df.collect())
-    plain = {b: totals(b, ["2026-03-01", "2026-03-02"]) for b in range(7)}
-    table.write_snapshot(spark, 3, ["2026-03-01"])
-    table.write_snapshot(spark, 5, ["2026-03-01", "2026-03-02"])
-    for b in range(7):
-        assert totals(b, ["2026-03-01", "2026-03-02"]) == plain[b]
-    assert totals(6, ["2026-03-02"]) == [("2026-03-02", "x", 21), ("2026-03-02", "y", 21)]
-
-
-def test_blacklist_with_snapshots_every_batch_matches_sql(spark):
+def test_blacklist_with_frequent_merges_matches_sql(spark):
     from clickflow.plans import ads
     from clickflow.sources.tables import read_table
     from tests.helpers import assert_same_rows, data_dir, duck_rows
     folder = data_dir("sf0.01")
     work = new_work_folder(spark, "t-blacklist-snap")
-    job = BlacklistJob(f"{work}/state", threshold=20, snapshot_every=1)
+    job = BlacklistJob(f"{work}/state", threshold=20, fan_in=2)
     replay = prepare_replay(read_table(spark, folder, "ad_click_records"), f"{work}/feed", slice_seconds=2 * 86_400)
     replay.run(lambda records: job.run(records, f"{work}/checkpoint"))
     statements = ads.blacklist_sql(threshold=20)
@@ -219,7 +201,7 @@ def test_any_64_bit_time_is_kept(spark):
     records = spark.createDataFrame(rows, AD_CLICK_RECORD)
     clicks = parse_ad_clicks(records)
     assert clicks.count() == 12 and clicks.where("event_time is null and dt is null").count() == 8
-    job = BlacklistJob(new_work_folder(spark, "t-far"), threshold=7, snapshot_every=1)
+    job = BlacklistJob(new_work_folder(spark, "t-far"), threshold=7, fan_in=2)
     for batch_id in range(3):
         later = records.withColumn("arrival_time", F.col("arrival_time") + F.expr(f"interval {batch_id} hours"))
         job.process(later, batch_id)
