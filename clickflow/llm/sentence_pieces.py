@@ -41,6 +41,19 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(shift, lengths) + np.arange(lengths.sum())
 
 
+class WordNumbers(dict):
+    """Numbers words in the order they are first seen, and lists the new ones."""
+
+    def __init__(self):
+        self.new, self.chars = [], 0
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        self.chars += len(word)
+        return number
+
+
 class MergeVocabulary:
     """The merge rules of a SentencePiece model with byte fallback.
 
@@ -58,7 +71,7 @@ class MergeVocabulary:
         self.byte_ids = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         if not all(lib.is_byte(int(i)) for i in self.byte_ids):
             raise ValueError("the vocabulary has no byte pieces")
-        self.of_char = np.arange(0x110000, dtype=np.int64) + self.size
+        self.of_char = np.arange(0x110000, dtype=np.int32) + self.size
         for piece, i in pieces.items():
             if len(piece) == 1:
                 self.of_char[ord(piece)] = i
@@ -80,20 +93,16 @@ class MergeVocabulary:
 
     def _forget(self) -> None:
         """Start with no known words: their numbers, where their ids start, and the ids."""
-        self.number, self.starts, self.ids, self.known_chars = {}, np.zeros(1, np.int64), np.zeros(0, "<u4"), 0
+        self.number, self.starts, self.ids = WordNumbers(), np.zeros(1, np.int64), np.zeros(0, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        fresh = list(set(words).difference(self.number))
-        if fresh:
-            ids, lengths = self.encode_words(fresh)
-            self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh))))
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
-            self.ids = np.concatenate((self.ids, ids.astype("<u4")))
-            self.known_chars += sum(map(len, fresh))
+        ids, lengths = self.encode_words(words)
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, ids.astype("<u4")))
 
     def _offers(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and piece of each pair of symbols; the rank of a pair that forms none is the highest."""
-        at, found = _look_up(self.pairs, left << 32 | right)
+        at, found = _look_up(self.pairs, left.astype(np.int64) << 32 | right)
         return np.where(found, self.ranks[at], _NONE), self.merged[at]
 
     def merge_rows(self, symbols: np.ndarray) -> np.ndarray:
@@ -183,12 +192,14 @@ class MergeVocabulary:
             found = split(text)
             words += found
             counts.append(len(found))
-        self._learn(words)
         which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if self.number.new:
+            self._learn(self.number.new)
+            self.number.new = []
         lengths = self.starts[which + 1] - self.starts[which]
         every = self.ids[_ranges(self.starts[which], lengths)]
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([0] + counts)]
-        if self.known_chars > KNOWN_CHARS:
+        if self.number.chars > KNOWN_CHARS:
             self._forget()
         begin, end = (np.array([i], "<u4") for i in (self.library.bos_id(), self.library.eos_id()))
         return [np.concatenate((begin, every[a:b], end)) for a, b in zip(ends, ends[1:])]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.operators import products, traffic
+from clickflow.operators import products, search, traffic
 from clickflow.sources.tables import read_table
 
 #: Recommendations are learned from the clicks before this time; later ones can judge them.
@@ -41,6 +41,16 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_recommendations(read_table(spark, folder, "visit_actions"), LEARNED_BEFORE, k=10)
 
 
+def order_last_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the last search before it in its session, to see which searches sell what."""
+    return search.order_last_search(read_table(spark, folder, "visit_actions"))
+
+
+def search_term_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Probably misspelt search terms, each with the much more frequent term that was meant."""
+    return search.search_term_corrections(read_table(spark, folder, "visit_actions"))
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------------
 
 DAILY_TRAFFIC_REPORT_SQL = """
@@ -91,3 +101,11 @@ pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS n
 SELECT product_a, product_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
        p.n::DOUBLE * (SELECT count(DISTINCT id) FROM items) / (a.n::DOUBLE * b.n) AS lift
 FROM pairs p JOIN singles a ON a.product = product_a JOIN singles b ON b.product = product_b"""
+
+ORDER_LAST_SEARCH_SQL = """
+WITH searches AS (
+  SELECT session_id, action_time AS search_time, max(search_keyword) AS search_keyword
+  FROM visit_actions WHERE search_keyword <> 'null' GROUP BY ALL)
+SELECT o.session_id, action_time AS order_time, order_product_ids, search_time, s.search_keyword
+FROM (FROM visit_actions WHERE order_product_ids <> 'null') o
+ASOF LEFT JOIN searches s ON o.session_id = s.session_id AND o.action_time >= s.search_time"""

@@ -13,7 +13,7 @@ from clickflow.functions.time import interval_index
 from clickflow.operators import words
 from clickflow.operators import ads as ad_ops
 from clickflow.operators.ads import BATCH_SECONDS
-from clickflow.plans.ads import AREA_CITY_AD_COUNTS_SQL
+from clickflow.plans.ads import AREA_CITY_AD_COUNTS_SQL, PARSE_AD_CLICKS_SQL
 from clickflow.sources.ad_clicks import parse_ad_clicks
 from clickflow.session import new_work_folder
 from clickflow.sources.tables import read_table
@@ -102,6 +102,14 @@ def stream_area_city_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ad_streams.area_city_ad_table(work).read_latest(spark).select("dt", "area", "city", "adid", "count")
 
 
+def ad_clicks_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid ad click once, however often its record was delivered."""
+    work = new_work_folder(spark, "ad-clicks-once")
+    replay = _replay(spark, folder, "ad_click_records", work)
+    replay.run(lambda records: jobs.to_file_sink(ad_streams.clicks_once(records), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
 def area_daily_ad_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three most-clicked ads per area and day, from the totals that the click stream keeps."""
     return ad_ops.area_daily_top_ads(stream_area_city_ad_counts(spark, folder), n=3)
@@ -213,3 +221,5 @@ SELECT * FROM (
          rank() OVER (PARTITION BY dt, area ORDER BY sum(count) DESC)::INTEGER AS rank
   FROM ({AREA_CITY_AD_COUNTS_SQL}) GROUP BY dt, area, adid)
 WHERE rank <= 3"""
+
+AD_CLICKS_ONCE_SQL = f"SELECT DISTINCT * FROM ({PARSE_AD_CLICKS_SQL})"

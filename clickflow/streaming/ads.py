@@ -136,6 +136,18 @@ class BlacklistJob:
         return q
 
 
+def clicks_once(records: DataFrame, zone: str = "UTC", copies_within: str = "10 minutes") -> DataFrame:
+    """The stream's valid clicks without redelivered records.
+
+    A record is known by its record_id and arrival_time.  It is forgotten once records that
+    arrived ``copies_within`` later have been read, so the state stays as small as the traffic
+    of that span; the stream must deliver records in order of arrival up to that delay.  The
+    time of the click plays no part, so old clicks are kept.
+    """
+    return parse_ad_clicks(records.withWatermark("arrival_time", copies_within)
+                           .dropDuplicates(["record_id", "arrival_time"]), zone)
+
+
 def area_city_ad_totals(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Streaming running totals per (dt, area, city, adid); no blacklist, late rows kept."""
     return (parse_ad_clicks(records, zone)

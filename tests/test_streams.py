@@ -14,6 +14,7 @@ CASES = [
     (streams.stream_area_city_ad_counts, ads.AREA_CITY_AD_COUNTS_SQL),
     (streams.area_daily_ad_top3, streams.AREA_DAILY_AD_TOP3_SQL),
     (streams.stream_area_city_ad_deltas, ads.STREAM_AREA_CITY_AD_DELTAS_SQL),
+    (streams.ad_clicks_once, streams.AD_CLICKS_ONCE_SQL),
     (streams.stream_ad_blacklist, ads.STREAM_AD_BLACKLIST_SQL),
     (streams.stream_user_ad_counts, ads.STREAM_USER_AD_COUNTS_SQL),
     (streams.stream_filtered_ad_clicks, ads.STREAM_FILTERED_AD_CLICKS_SQL),
@@ -118,3 +119,24 @@ def test_bans_do_not_depend_on_the_topics_files(spark):
     assert_same_rows(job.banned(spark), duck_rows(folder, statements["bans"]))
     assert_same_rows(job.user_ad_counts(spark), duck_rows(folder, statements["counts"]))
     assert_same_rows(job.filtered_clicks(spark), duck_rows(folder, statements["clicks"]))
+
+
+def test_records_are_forgotten_and_a_restart_repeats_none(spark):
+    from clickflow.session import new_work_folder
+    from clickflow.streaming import jobs
+    from clickflow.streaming.ads import clicks_once
+    from clickflow.streaming.replay import prepare_replay
+    folder = data_dir("sf0.01")
+    work = new_work_folder(spark, "t-once")
+    first, second = _halves(spark, folder, "ad_click_records")
+    progress = []
+
+    def run(records):
+        query = jobs.to_file_sink(clicks_once(records), f"{work}/out", f"{work}/checkpoint")
+        progress.extend(p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"])
+
+    prepare_replay(first, f"{work}/feed", slice_seconds=4 * 86_400).run(run)
+    _drop_last_commit(f"{work}/checkpoint")
+    prepare_replay(second, f"{work}/feed", slice_seconds=4 * 86_400).run(run)
+    assert_same_rows(spark.read.parquet(f"{work}/out"), duck_rows(folder, streams.AD_CLICKS_ONCE_SQL))
+    assert progress[-1]["numRowsTotal"] < 100 < sum(p["numRowsRemoved"] for p in progress)
