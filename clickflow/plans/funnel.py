@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import funnel as ops
+from clickflow.operators import sequences
 from clickflow.sources.tables import read_table
 
 FUNNEL_PATH = (1, 2, 3, 4, 5, 6, 7)
@@ -39,6 +40,11 @@ def page_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return ops.page_funnel_conversion(_actions(spark, folder), FUNNEL_PATH)
 
 
+def frequent_page_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of up to four pages that at least one session in a hundred contains."""
+    return sequences.frequent_page_sequences(_actions(spark, folder))
+
+
 # --- Reference statements (DuckDB) -------------------------------------------------------
 
 SESSION_PAGE_HOPS_SQL = """
