@@ -49,7 +49,7 @@ def test_forgets_words_when_there_are_too_many(vocabulary, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "KNOWN_CHARS", 10)
     for text in ["one two three four", "two three", "five one"]:
         check(vocabulary, [text])
-        assert vocabulary.known_chars <= 10
+        assert vocabulary.number.chars <= 10
 
 
 def test_documents_are_encoded_and_decoded(spark, odd_docs, no_docs, model, vocabulary, monkeypatch):
