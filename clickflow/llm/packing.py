@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
-#: Words that a Python worker keeps with their token ids; later ones are encoded each time.
-CACHED_WORDS = 1_200_000
+#: Words that a Python worker keeps with their token ids; later and longer ones are encoded each time.
+CACHED_WORDS, CACHED_LENGTH = 1_200_000, 32
 
 
 def piece_lengths(n_tokens: int, max_length: int) -> list[int]:
@@ -32,8 +32,8 @@ class WordTokenizer(dict):
     """Token ids of whole texts, as unsigned 32-bit integers.
 
     For a tokenizer that never joins characters across a blank or a line feed, a text's ids
-    are those of its blank-separated words in order.  The dictionary holds the ids of the words
-    seen so far.
+    are those of its blank-separated words in order.  The dictionary holds the ids of the short
+    words seen so far; a text without blanks is one long word and isn't kept.
     """
 
     def __init__(self, definition: str):
@@ -43,7 +43,7 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) < CACHED_WORDS:
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
             self[word] = ids
         return ids
 

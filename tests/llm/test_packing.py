@@ -35,6 +35,13 @@ def test_word_cache_gives_the_tokenizers_own_ids(definition):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_words_are_encoded_but_not_kept(definition):
+    ours, line = WordTokenizer(definition), "中文文本没有空格" * 200
+    ids = ours.encode(f"short {line} short")
+    assert np.frombuffer(ids, "<u4").tolist() == ours.tokenizer.encode(f"short {line} short", add_special_tokens=False).ids
+    assert set(ours) == {"short"}
+
+
 def test_pieces_rebuild_each_document(spark, odd_docs, no_docs, definition):
     plain = Tokenizer.from_file(VOCABULARY)
     rows = pack_documents(odd_docs, definition, end_id=1, max_length=256).collect()
