@@ -1,7 +1,8 @@
 """Identify the language of a text from the character trigrams that each language uses.
 
 Each slot of a Bloom filter holds one bit per language instead of a single bit.  The slots of
-a trigram, combined by AND, give every language containing it in one look-up.  A text's hits
+a trigram, combined by AND, give every language containing it in one look-up; every 64
+languages have a filter of their own.  A text's hits
 are counted per language, and the hits that the filter's fill would give by chance are taken
 off before the languages are compared.
 """
@@ -45,10 +46,10 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """A Bloom filter with one bit per language in each slot."""
+    """Bloom filters with one bit per language in each slot, for up to 64 languages each."""
 
     languages: list[str]
-    slots: np.ndarray
+    filters: list[np.ndarray]
     false_rates: np.ndarray
 
     @staticmethod
@@ -64,23 +65,27 @@ class LanguageFilter:
         largest = max((len(g) for g in grams.values()), default=0)
         size = 1 << max(10, (16 * largest).bit_length())
         kinds = (np.uint8, np.uint16, np.uint32, np.uint64)
-        if len(languages) > 64:
-            raise ValueError("a filter holds up to 64 languages")
-        slots = np.zeros(size, next(k for k in kinds if np.iinfo(k).bits >= len(languages)))
-        for bit, language in enumerate(languages):
-            for where in cls.positions(grams.get(language, np.array([], np.int64)), size):
-                slots[where] |= slots.dtype.type(1 << bit)
-        filled = np.array([np.mean(slots >> slots.dtype.type(b) & slots.dtype.type(1)) for b in range(len(languages))])
-        return cls(languages, slots, filled ** len(_HASHES))
+        filters, filled = [], []
+        for at in range(0, len(languages), 64):
+            part = languages[at:at + 64]
+            slots = np.zeros(size, next(k for k in kinds if np.iinfo(k).bits >= len(part)))
+            for bit, language in enumerate(part):
+                for where in cls.positions(grams.get(language, np.array([], np.int64)), size):
+                    slots[where] |= slots.dtype.type(1 << bit)
+            filters.append(slots)
+            filled += [np.mean(slots >> slots.dtype.type(b) & slots.dtype.type(1)) for b in range(len(part))]
+        return cls(languages, filters, np.array(filled) ** len(_HASHES))
 
     def hits(self, codes: np.ndarray) -> np.ndarray:
         """How many of ``codes`` each language contains."""
-        first, *others = self.positions(codes, len(self.slots))
-        masks = self.slots[first]
-        for where in others:
-            masks = masks & self.slots[where]
-        one = masks.dtype.type(1)
-        return np.array([np.count_nonzero(masks & masks.dtype.type(int(one) << b)) for b in range(len(self.languages))], float)
+        first, *others = self.positions(codes, len(self.filters[0]))
+        counts = []
+        for at, slots in enumerate(self.filters):
+            masks = slots[first]
+            for where in others:
+                masks = masks & slots[where]
+            counts += [np.count_nonzero(masks & masks.dtype.type(1 << b)) for b in range(len(self.languages[64 * at:64 * (at + 1)]))]
+        return np.array(counts, float)
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and the share of the text's trigrams that it explains."""

@@ -20,6 +20,15 @@ def test_filter_returns_all_languages_of_a_trigram():
     assert only_a[0] == 400 and only_a[1] < 20
 
 
+def test_more_languages_than_one_filter_holds():
+    # Made-up languages: each writes with its own three letters.
+    alphabet = [chr(c) for c in range(0x4E00, 0x4E00 + 3 * 150)]
+    texts = {f"l{i:03}": "".join(alphabet[3 * i:3 * i + 3]) * 5 for i in range(150)}
+    model = language.LanguageFilter.build(sorted(texts), {name: np.unique(language.trigrams(t)[0]) for name, t in texts.items()})
+    assert len(model.filters) == 3
+    assert all(model.identify(text)[0] == name for name, text in texts.items())
+
+
 def test_accuracy_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
