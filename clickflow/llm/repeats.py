@@ -37,7 +37,7 @@ PART = 8
 GROUP_PIECES = 5_000
 #: Pieces that a task remembers to settle copies; the memory starts anew when it is full.
 REMEMBERED_PIECES = 1_000_000
-#: Largest filter over the repeated keys: 2**30 bits are 128 MB.  It only saves work.
+#: Largest filter over a set of keys: 2**30 bits are 128 MB.  Filters only save work.
 MOST_FILTER_BITS = 30
 _PLACE = np.uint64((1 << 28) - 1)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -106,12 +106,14 @@ def suffix_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
 
 
 @dataclass
-class RepeatedKeys:
-    """Which keys occur more than once (a few others may pass), and which have very many pieces."""
+class KeyFilter:
+    """A set of keys as one bit for each slot.
+
+    Some keys outside the set pass too, but the same ones in every task.
+    """
 
     bits: np.ndarray
     log2_bits: int
-    crowded: np.ndarray
 
     @staticmethod
     def slots(keys: np.ndarray, log2_bits: int) -> np.ndarray:
@@ -122,33 +124,40 @@ class RepeatedKeys:
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def find_repeated_keys(texts: DataFrame, window: int) -> RepeatedKeys:
-    """Count the key of every run of suffixes over all ``texts`` (text)."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                found = [suffix_runs(word_hashes(t.as_py()), window)[2] for t in batch.column(0).slice(at, 1000)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found), pa.int64())], ["key"])
-
-    counted = texts.select("text").mapInArrow(keys, "key long").groupBy("key").count().where("count > 1")
-    repeated = keep_table(texts.sparkSession, counted, "repeated-keys")
-    log2_bits = min(MOST_FILTER_BITS, max(16, (16 * repeated.count()).bit_length()))
+def filter_of(keys: DataFrame) -> KeyFilter:
+    """A filter that all of ``keys`` (key) pass.  Its size is bounded, whatever their number."""
+    log2_bits = min(MOST_FILTER_BITS, max(16, (16 * keys.count()).bit_length()))
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
-        slots = RepeatedKeys.slots(part["key"].to_numpy(), log2_bits)
+        slots = KeyFilter.slots(part["key"].to_numpy(), log2_bits)
         own = 1 << (log2_bits - 8)
         bits = np.zeros(own, bool)
         bits[slots & (own - 1)] = True
         return pd.DataFrame({"slice": [slots[0] >> (log2_bits - 8)], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     # Each of 256 slices of the filter is filled in one task; its size does not grow with the data.
-    slices = repeated.groupBy(F.shiftrightunsigned("key", 56)).applyInPandas(fill, "slice long, bits binary")
+    slices = keys.groupBy(F.shiftrightunsigned("key", 56)).applyInPandas(fill, "slice long, bits binary")
     bits = np.zeros(1 << (log2_bits - 3), np.uint8)
     own = len(bits) >> 8
     for row in slices.toLocalIterator():
         bits[row.slice * own:(row.slice + 1) * own] = np.frombuffer(row.bits, np.uint8)
-    crowded = [r.key for r in repeated.where(F.col("count") > GROUP_PIECES).select("key").toLocalIterator()]
-    return RepeatedKeys(bits, log2_bits, np.array(sorted(crowded), np.int64))
+    return KeyFilter(bits, log2_bits)
+
+
+def find_repeated_keys(texts: DataFrame, window: int) -> tuple[KeyFilter, KeyFilter]:
+    """Count the key of every run of suffixes over all ``texts`` (text).
+
+    Returns the keys that occur more than once and those with very many pieces.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                found = [suffix_runs(word_hashes(t.as_py()), window)[2] for t in batch.column(0).slice(at, 1000)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found), pa.int64())], ["key"])
+
+    counted = texts.select("text").mapInArrow(keys, "key long").groupBy("key").count().where("count > 1")
+    repeated = keep_table(texts.sparkSession, counted, "repeated-keys")
+    return filter_of(repeated.select("key")), filter_of(repeated.where(F.col("count") > GROUP_PIECES).select("key"))
 
 
 #: key groups pieces; words holds four bytes for each word that a piece's suffixes need.
@@ -164,8 +173,8 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 class PieceCutter:
     """Cuts texts into pieces of suffixes that may meet others, and settles the copies it sees."""
 
-    def __init__(self, repeated: RepeatedKeys, window: int):
-        self.repeated, self.window = repeated, window
+    def __init__(self, repeated: KeyFilter, crowded: KeyFilter, window: int):
+        self.repeated, self.crowded, self.window = repeated, crowded, window
         self.seen: dict[int, tuple | None] = {}
 
     def pieces(self, text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -181,7 +190,7 @@ class PieceCutter:
         chosen = self.repeated.select(keys)
         if not chosen.any():
             return
-        crowded = np.isin(keys[chosen], self.repeated.crowded)
+        crowded = self.crowded.select(keys[chosen])
         short, whole = (own >> np.uint64(32)).astype(">u4").tobytes(), own.tobytes()
         for a, b, key, many in zip(first[chosen].tolist(), end[chosen].tolist(), keys[chosen].tolist(), crowded.tolist()):
             if many:
@@ -242,7 +251,7 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(find_repeated_keys(texts, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = PieceCutter(shared.value, window)
+        cutter = PieceCutter(*shared.value, window)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 docs, part = (c.to_pylist() for c in batch.slice(at, 500).columns)
@@ -285,8 +294,9 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     text = F.col("text").cast("string")
     texts = docs.select("doc_id", text.alias("text")).select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
-    covered = repeated_passages(texts, window).groupBy("doc").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    # Equal rows share a doc key and find the same passages, so each passage is kept once.
+    covered = (repeated_passages(texts, window).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("passages"))
+               .select("doc", F.col("passages.start").alias("starts"), F.col("passages.stop").alias("stops")))
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.large_string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,15 @@ def test_equals_comparison_of_all_windows(spark, monkeypatch, group_pieces):
     assert got == plain(rows, 12)
 
 
+def test_thousands_of_equal_rows_without_an_id(spark):
+    words = [f"w{i}" for i in range(300)]
+    copies = spark.range(4000).selectExpr("cast(null as long) as doc_id").crossJoin(
+        spark.createDataFrame([(" ".join(words),)], "text string"))
+    single = spark.createDataFrame([(1, " ".join(["new", *words[:20], "start", *words[250:]]))], "doc_id long, text string")
+    got = repeats.remove_repeats(copies.union(single), 35).groupBy("doc_id", "text", "n_removed").count().collect()
+    assert {tuple(r) for r in got} == {(None, "", 300, 4000), (1, "new " + " ".join([*words[:20], "start"]), 50, 1)}
+
+
 def test_odd_rows_and_short_windows(odd_docs, no_docs):
     assert repeats.remove_repeats(odd_docs, 35).count() == odd_docs.count()
     assert repeats.remove_repeats(no_docs, 35).count() == 0
