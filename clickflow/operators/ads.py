@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.time import interval_index
+from clickflow.functions.time import floor_div, interval_index, storable_ms
 
 BATCH_SECONDS = 600
 BLACKLIST_THRESHOLD = 100
+#: A visit ends after this idle time.
+IDLE_MS = 30 * 60 * 1000
 
 
 def with_batch_id(df: DataFrame, interval_seconds: int = BATCH_SECONDS,
@@ -42,6 +44,36 @@ def area_daily_top_ads(totals: DataFrame, n: int = 3) -> DataFrame:
     return per_area.withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= n)
 
 
+def click_slots(clicks: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Clicks summed up per user and slot of ``idle_ms``: userid, slot, first_ms, last_ms, clicks.
+
+    Clicks of one slot always belong to one visit, so visits can be told from these rows alone.
+    Summaries of different batches can be put together in any order.
+    """
+    return (clicks.groupBy("userid", floor_div("ts_ms", idle_ms).alias("slot"))
+            .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"), F.count(F.lit(1)).alias("clicks")))
+
+
+def user_visits(slots: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Visits of each user from the summaries of :func:`click_slots`.
+
+    A click less than ``idle_ms`` after the one before it, by click time, belongs to the same
+    visit.  However often a user clicks, a day gives no more than 86,400,000 / ``idle_ms``
+    summaries to put in order.  Output: userid, first_click, last_click (NULL outside the
+    years 1 to 9999), clicks.
+    """
+    merged = slots.groupBy("userid", "slot").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+                                                 F.sum("clicks").alias("clicks"))
+    in_order = Window.partitionBy("userid").orderBy("slot")
+    idle = F.col("first_ms") - F.lag("last_ms").over(in_order)
+    return (merged.withColumn("begins", F.when(idle < idle_ms, 0).otherwise(1))
+            .withColumn("visit", F.sum("begins").over(in_order))
+            .groupBy("userid", "visit").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+                                            F.sum("clicks").alias("clicks"))
+            .select("userid", F.timestamp_millis(storable_ms("first_ms")).alias("first_click"),
+                    F.timestamp_millis(storable_ms("last_ms")).alias("last_click"), "clicks"))
+
+
 def area_city_ad_deltas(clicks: DataFrame, interval_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per-batch increments per (batch_id, dt, area, city, adid)."""
     return (with_batch_id(clicks, interval_seconds)

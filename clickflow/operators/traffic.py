@@ -51,6 +51,35 @@ def user_retention(actions: DataFrame) -> DataFrame:
                     "cohort_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")))
 
 
+def daily_visitors(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """A sketch of the visitors of each day and area: dt, area, visitors.
+
+    Sketches of a few kilobytes stand for any number of users and can be merged in any order;
+    counting a user again changes nothing.  So new days, late rows and repeated loads are all
+    added by storing the sketches of the new rows beside the old ones.  Rows whose action_time does
+    not start with a valid date are left out.
+    """
+    text = F.substring("action_time", 1, DAY)
+    valid = text.rlike(r"^\d{4}-\d\d-\d\d\z") & text.try_cast("date").isNotNull()
+    return (actions.where(valid).select(text.alias("dt"), "city_id", "user_id")
+            .join(cities.select("city_id", "area"), "city_id", "left")
+            .groupBy("dt", "area").agg(F.hll_sketch_agg("user_id").alias("visitors")))
+
+
+def rolling_visitors(sketches: DataFrame) -> DataFrame:
+    """Visitors of each area in the 7 and 28 days up to each day, from :func:`daily_visitors`.
+
+    The counts are estimates with a standard error of 1.6 %.  A window holds one sketch per day of
+    its area, so its size depends on the calendar and not on the traffic.  Output: dt, area,
+    visitors_7d, visitors_28d.
+    """
+    days = (sketches.groupBy("dt", "area").agg(F.hll_union_agg("visitors").alias("visitors"))
+            .withColumn("day", F.unix_date(F.col("dt").cast("date"))))
+    last = Window.partitionBy("area").orderBy("day")
+    return days.select("dt", "area", *(
+        F.hll_sketch_estimate(F.hll_union_agg("visitors").over(last.rangeBetween(1 - n, 0))).alias(f"visitors_{n}d") for n in (7, 28)))
+
+
 @F.pandas_udf(StringType())
 def search_term(keyword: pd.Series) -> pd.Series:
     """The keyword without differences of case, width, accent composition and outer blanks."""

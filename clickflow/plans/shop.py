@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import products, search, traffic
+from clickflow.session import new_work_folder
 from clickflow.sources.tables import read_table
+from clickflow.streaming.state import BatchPartitionedTable
 
 #: Recommendations are learned from the clicks before this time; later ones can judge them.
 LEARNED_BEFORE = "2026-03-25 00:00:00"
@@ -46,6 +48,13 @@ def order_last_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.order_last_search(read_table(spark, folder, "visit_actions"))
 
 
+def rolling_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors of each area in the last 7 and 28 days, for every day, from stored daily summaries."""
+    days = BatchPartitionedTable(new_work_folder(spark, "daily-visitors"), ["dt", "area"], "load")
+    days.write_batch(traffic.daily_visitors(read_table(spark, folder, "visit_actions"), read_table(spark, folder, "city_info")), 0)
+    return traffic.rolling_visitors(days.read_rows(spark))
+
+
 def search_term_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Probably misspelt search terms, each with the much more frequent term that was meant."""
     return search.search_term_corrections(read_table(spark, folder, "visit_actions"))
@@ -109,3 +118,16 @@ WITH searches AS (
 SELECT o.session_id, action_time AS order_time, order_product_ids, search_time, s.search_keyword
 FROM (FROM visit_actions WHERE order_product_ids <> 'null') o
 ASOF LEFT JOIN searches s ON o.session_id = s.session_id AND o.action_time >= s.search_time"""
+
+#: Exact counts, of which the job gives estimates.
+ROLLING_VISITORS_SQL = """
+WITH seen AS (
+  SELECT DISTINCT left(action_time, 10) AS dt, area, user_id
+  FROM visit_actions LEFT JOIN city_info USING (city_id)
+  WHERE regexp_full_match(left(action_time, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_CAST(left(action_time, 10) AS DATE) IS NOT NULL)
+SELECT d.dt, d.area, count(DISTINCT user_id) FILTER (CAST(s.dt AS DATE) > CAST(d.dt AS DATE) - 7) AS visitors_7d,
+       count(DISTINCT user_id) AS visitors_28d
+FROM (SELECT DISTINCT dt, area FROM seen) d JOIN seen s
+  ON s.area IS NOT DISTINCT FROM d.area AND CAST(s.dt AS DATE) BETWEEN CAST(d.dt AS DATE) - 27 AND CAST(d.dt AS DATE)
+GROUP BY d.dt, d.area"""

@@ -110,6 +110,20 @@ def ad_clicks_once(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def ad_user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ad clicks grouped into visits that end after 30 idle minutes.
+
+    Every micro-batch stores its clicks per user and half hour and reads nothing back.  Visits
+    are told from these summaries, so a late click can still join two of them into one.
+    """
+    work = new_work_folder(spark, "ad-user-visits")
+    replay = _replay(spark, folder, "ad_click_records", work)
+    slots = IncrementTable(f"{work}/state", ["userid", "slot"], "stream_batch", value_col="clicks")
+    replay.run(lambda records: jobs.add_increments(
+        records, slots, lambda batch: ad_ops.click_slots(parse_ad_clicks(batch)), f"{work}/checkpoint"))
+    return ad_ops.user_visits(slots.read_increments(spark))
+
+
 def area_daily_ad_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three most-clicked ads per area and day, from the totals that the click stream keeps."""
     return ad_ops.area_daily_top_ads(stream_area_city_ad_counts(spark, folder), n=3)
@@ -223,3 +237,14 @@ SELECT * FROM (
 WHERE rank <= 3"""
 
 AD_CLICKS_ONCE_SQL = f"SELECT DISTINCT * FROM ({PARSE_AD_CLICKS_SQL})"
+
+AD_USER_VISITS_SQL = f"""
+WITH steps AS (
+  SELECT userid, ts_ms, event_time, ts_ms - lag(ts_ms) OVER (PARTITION BY userid ORDER BY ts_ms) AS idle
+  FROM ({PARSE_AD_CLICKS_SQL})),
+numbered AS (
+  SELECT *, count(*) FILTER (idle IS NULL OR idle >= 1800000)
+            OVER (PARTITION BY userid ORDER BY ts_ms RANGE UNBOUNDED PRECEDING) AS visit
+  FROM steps)
+SELECT userid, min(event_time) AS first_click, max(event_time) AS last_click, count(*) AS clicks
+FROM numbered GROUP BY userid, visit"""
