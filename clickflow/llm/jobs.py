@@ -12,7 +12,7 @@ from clickflow.llm import (clustering, decontaminate, language, lexical_search,
 from clickflow.sources.tables import read_table
 
 #: (host, path, verdict): which parts of the crawl to use.
-URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
 REPEAT_WORDS = 35
