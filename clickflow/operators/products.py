@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import split_list
 from clickflow.operators.visits import ABSENT_ID, ABSENT_TEXT
+from clickflow.session import new_work_folder
+
+#: Clicked products, of whole users, from which one task finds recommendations; each brings about ten candidates.
+CLICKED_IN_A_TASK = 50_000
 
 
 def _listed(actions: DataFrame, ids: str) -> DataFrame:
@@ -58,6 +62,13 @@ def products_ordered_together(actions: DataFrame) -> DataFrame:
                      / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back: computed once, of known size."""
+    path = new_work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def product_recommendations(actions: DataFrame, before: str, k: int = 10, prior: float = 10.0) -> DataFrame:
     """The ``k`` most promising products for each user among those they have not clicked yet.
 
@@ -66,35 +77,47 @@ def product_recommendations(actions: DataFrame, before: str, k: int = 10, prior:
     number of products a user must have clicked before their own taste counts half.
 
     Within a category, and among the categories new to a user, products rank by their number of
-    users alone.  So for a user with n clicked products the best k + n overall, and the best k
-    plus the clicked ones of each category they know, hold all that can win.  The work grows
-    with the clicks, never with users times products.  Only the list of products is ranked
-    as a whole.  Output: user_id, rank, product_id, score.
+    users alone.  So the first k products that a user has not clicked on each of their shelves
+    hold all that can win; a shelf is a category they know, or the whole list of products.  Their
+    places follow from those of the clicked ones.  The work grows with the clicks, never with users
+    times products.  A user's few clicks turn into many candidates, so users are dealt to tasks by
+    the number of clicks, not by the size of their rows.  Only the list of products is ranked as a
+    whole.  Output: user_id, rank, product_id, score.
     """
-    clicked = (actions.where((F.col("click_product_id") > ABSENT_ID) & (F.col("action_time") < before))
-               .groupBy("user_id", F.col("click_product_id").alias("product_id"))
-               .agg(F.min("click_category_id").alias("category_id")))
+    clicked = _stored(actions.where((F.col("click_product_id") > ABSENT_ID) & (F.col("action_time") < before))
+                      .groupBy("user_id", F.col("click_product_id").alias("product_id"))
+                      .agg(F.min("click_category_id").alias("category_id")), "clicked-products")
+    total = clicked.count()
     most_users = [F.desc("users"), "product_id"]
-    products = (clicked.groupBy("product_id").agg(F.count(F.lit(1)).alias("users"), F.min("category_id").alias("category_id"))
-                .withColumn("place", F.row_number().over(Window.orderBy(*most_users)))
-                .withColumn("category_place", F.row_number().over(Window.partitionBy("category_id").orderBy(*most_users))))
-    share = products.groupBy("category_id").agg((F.sum("users") / clicked.agg(F.count(F.lit(1))).scalar()).alias("share"))
-    known = (clicked.select("user_id", "product_id").join(products.select("product_id", "category_id"), "product_id")
-             .groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("all", F.sum("n").over(Window.partitionBy("user_id"))).join(share, "category_id"))
-
-    first = lambda n: F.explode(F.sequence(F.lit(1), (n + k).cast("int")))
-    anywhere = (known.groupBy("user_id").agg(F.max("all").alias("all"))
-                .select("user_id", F.lit(prior).alias("taste"), "all", first(F.col("all")).alias("place"))
-                .join(products, "place"))
-    in_known = (known.select("user_id", "category_id", (prior + F.col("n") / F.col("share")).alias("taste"), "all",
-                             first(F.col("n")).alias("category_place"))
-                .join(products, ["category_id", "category_place"]))
-    score = F.max(F.col("users") * F.col("taste") / (prior + F.col("all")))
-    columns = ["user_id", "product_id", "users", "taste", "all"]
-    candidates = (anywhere.select(columns).union(in_known.select(columns))
-                  .groupBy("user_id", "product_id").agg(score.alias("score"))
-                  .join(clicked, ["user_id", "product_id"], "left_anti"))
+    products = _stored(
+        clicked.groupBy("product_id").agg(F.count(F.lit(1)).alias("users"), F.min("category_id").alias("category_id"))
+        .withColumn("place", F.row_number().over(Window.orderBy(*most_users)))
+        .withColumn("category_place", F.row_number().over(Window.partitionBy("category_id").orderBy(*most_users))),
+        "ranked-products")
+    share = products.groupBy(F.col("category_id").alias("shelf")).agg((F.sum("users") / total).alias("share"))
+
+    shelf = ["everything", "shelf"]
+    shelves = F.inline(F.array(
+        F.struct(F.lit(True).alias("everything"), F.lit(0).cast("bigint").alias("shelf"), "place"),
+        F.struct(F.lit(False).alias("everything"), F.col("category_id").alias("shelf"), F.col("category_place").alias("place"))))
+    # The j-th product not clicked stands at place j plus the number of clicked ones before it.
+    passed = F.col("place") - F.row_number().over(Window.partitionBy("user_id", *shelf).orderBy("place"))
+    user = Window.partitionBy("user_id")
+    known = (clicked.select("user_id", "product_id").join(products, "product_id")
+             .repartition(1 + total // CLICKED_IN_A_TASK, "user_id").select("user_id", shelves)
+             .withColumn("passed", passed).groupBy("user_id", *shelf)
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.array(*(F.count_if(F.col("passed") < j) + j for j in range(1, k + 1))).alias("places"))
+             .withColumn("all", F.max("n").over(user))
+             .withColumn("categories", F.collect_set(F.when(~F.col("everything"), F.col("shelf"))).over(user))
+             .join(share, "shelf", "left"))
+    taste = F.when(F.col("everything"), F.lit(prior)).otherwise(prior + F.col("n") / F.col("share"))
+    # A product of a known category is a candidate on that category's shelf only.
+    new = ~F.coalesce(F.array_contains("categories", F.col("category_id")), F.lit(False))
+    candidates = (known.select("user_id", *shelf, taste.alias("taste"), "all", "categories", F.explode("places").alias("place"))
+                  .join(products.select("product_id", "users", "category_id", shelves), [*shelf, "place"])
+                  .where(~F.col("everything") | new)
+                  .select("user_id", "product_id", (F.col("users") * F.col("taste") / (prior + F.col("all"))).alias("score")))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("user_id", "rank", "product_id", "score"))

@@ -2,6 +2,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.operators import products, traffic
 from clickflow.plans import shop as plans
@@ -99,6 +100,14 @@ def test_recommendations_equal_scoring_every_product(spark):
     assert not {(r.user_id, r.product_id) for r in got} & pairs
 
 
+def test_recommendations_spread_over_tasks_with_the_clicks(spark, monkeypatch):
+    """A few bytes per user become many candidates, so small clicks must not share one task."""
+    monkeypatch.setattr(products, "CLICKED_IN_A_TASK", 10, raising=False)
+    df = spark.createDataFrame([_row(user, click=click) for user in range(40) for click in (user, user + 1)], VISIT_ACTION)
+    got = products.product_recommendations(df, "2026-03-02", k=3).withColumn("task", F.spark_partition_id()).collect()
+    assert len(got) == 40 * 3 and len({r.task for r in got}) > 4
+
+
 def test_recommendations_find_later_clicks(spark):
     """As many users click a recommended product later as with the most popular ones."""
     folder = data_dir("sf0.1")
